@@ -19,3 +19,22 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's UDFs and data sources by value.
+
+    Python workers then need no installed copy of the package: the few
+    functions that run inside tasks travel with the task, as they would
+    with ``--py-files``.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

@@ -113,32 +113,34 @@ def best_per_relay(bids: DataFrame, first_slot: int, last_slot: int) -> DataFram
 
 def slot_grid(
     spark: SparkSession,
-    registry: DataFrame,
+    keys: DataFrame,
     first_slot: int,
     last_slot: int,
     cell_slots: int = CELL_SLOTS,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Every (slot, builder) for slots ``first_slot..last_slot`` and registered builders.
+    """Every (slot, key row) for slots ``first_slot..last_slot`` and rows of ``keys``.
 
-    Built by expansion rather than a join: each registry row expands to its
-    cells of ``cell_slots`` slots, the cells are spread round-robin over
+    Built by expansion rather than a join: each key row expands to its cells
+    of ``cell_slots`` slots, the cells are spread round-robin over
     ``partitions`` tasks, and each cell then expands to its slots. No task
-    expands more than its share of the grid, whatever the registry size.
+    expands more than its share of the grid, whatever the number of keys or
+    slots. Columns: ``slot`` followed by the columns of ``keys``.
     """
+    key_cols = list(keys.columns)
     if last_slot < first_slot:
-        return spark.createDataFrame([], "slot long, builder_pubkey string")
+        return keys.select(F.lit(None).cast("long").alias("slot"), *key_cols).where(F.lit(False))
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     lo, hi = first_slot, last_slot
-    cells = registry.select(
-        "builder_pubkey",
+    cells = keys.select(
+        *key_cols,
         F.explode(F.sequence(F.lit(lo // cell_slots), F.lit(hi // cell_slots))).alias("cell"),
     ).repartition(parts)
     start = F.greatest(F.col("cell") * F.lit(cell_slots), F.lit(lo))
     end = F.least(F.col("cell") * F.lit(cell_slots) + F.lit(cell_slots - 1), F.lit(hi))
     return cells.select(
         F.explode(F.sequence(start.cast("long"), end.cast("long"))).alias("slot"),
-        "builder_pubkey",
+        *key_cols,
     )
 
 
@@ -179,5 +181,5 @@ def process_range(
             [], "slot long, builder_pubkey string, highest_value decimal(38,0), url string"
         )
     real = best_per_relay(bids, rng.first, rng.last)
-    grid = slot_grid(spark, registry, rng.first, rng.last)
+    grid = slot_grid(spark, registry.select("builder_pubkey"), rng.first, rng.last)
     return best_bid_rows(grid, real)

@@ -74,10 +74,10 @@ def absent_builders(spark: SparkSession, root: str, after_slot: int | None = Non
     rng = _range(t, after_slot)
     registry = R.refreshed_registry(t.bids(), t.registry())
     if rng.empty:
-        grid = BB.slot_grid(spark, registry, 1, 0)
+        grid = BB.slot_grid(spark, registry.select("builder_pubkey"), 1, 0)
         return BB.absent_builders(grid, BB.best_per_relay(t.bids(), 1, 0))
     real = BB.best_per_relay(t.bids(first_slot=rng.first, last_slot=rng.last), rng.first, rng.last)
-    grid = BB.slot_grid(spark, registry, rng.first, rng.last)
+    grid = BB.slot_grid(spark, registry.select("builder_pubkey"), rng.first, rng.last)
     return BB.absent_builders(grid, real)
 
 
@@ -181,7 +181,7 @@ def builder_series_from_bids(
     if rng.empty:
         return empty
     registry = R.refreshed_registry(bids, t.registry()).where(F.col("builder_pubkey") == F.lit(key))
-    grid = BB.slot_grid(spark, registry, rng.first, rng.last)
+    grid = BB.slot_grid(spark, registry.select("builder_pubkey"), rng.first, rng.last)
     one = (
         t.bids(first_slot=rng.first, last_slot=rng.last)
         .where((F.col("builder_pubkey") == F.lit(key)) & F.col("value").isNotNull())
@@ -194,3 +194,339 @@ def builder_series_from_bids(
         F.coalesce(wei_to_eth("max_wei"), wei_to_eth(F.lit(0))).alias("max_bid_eth"),
         F.col("max_wei").isNotNull().alias("had_bid"),
     )
+
+
+# ------------------------------------------------------------------ ingest
+
+
+def ingest_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Typed bids that ingesting the stored relay responses yields."""
+    from bidscope.operators import ingest as I
+
+    return I.parse_responses(_tables(spark, root).responses())
+
+
+def rejected_bids(spark: SparkSession, root: str) -> DataFrame:
+    """Bid objects in successful responses that ingest refuses, with the reason."""
+    from bidscope.operators import ingest as I
+
+    return I.rejected_bids(I.bid_objects(_tables(spark, root).responses()))
+
+
+def failed_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Relay responses that carry no usable bid list."""
+    from bidscope.operators import ingest as I
+
+    return I.failed_requests(_tables(spark, root).responses())
+
+
+def response_entry_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bid entries in each stored relay response (NULL for a failed request)."""
+    from bidscope.operators import ingest as I
+
+    return I.entry_counts(_tables(spark, root).responses())
+
+
+# ---------------------------------------------------------------- coverage
+
+
+def relay_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per slot: relays serving bids, answering empty, and failing."""
+    from bidscope.operators import coverage as C
+
+    return C.relay_coverage(_tables(spark, root).responses())
+
+
+def relay_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Relays that served nothing or failed while another relay served the slot."""
+    from bidscope.operators import coverage as C
+
+    return C.relay_gaps(_tables(spark, root).responses())
+
+
+def relay_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per relay: how often it answered with bids, empty, or failed."""
+    from bidscope.operators import coverage as C
+
+    t = _tables(spark, root)
+    return C.relay_health(t.responses(), t.relays())
+
+
+def refetch_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Requests answered more than once and how the answers differ."""
+    from bidscope.operators import coverage as C
+
+    return C.refetch_changes(_tables(spark, root).responses())
+
+
+def _response_slots(t: Tables):
+    row = t.responses().agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def request_grid(
+    spark: SparkSession, root: str, first_slot: int | None = None, last_slot: int | None = None
+) -> DataFrame:
+    """The request URL for every slot of a range and every relay.
+
+    The range defaults to the smallest and largest slot of the stored responses.
+    """
+    from bidscope.operators import coverage as C
+
+    t = _tables(spark, root)
+    if first_slot is None or last_slot is None:
+        lo, hi = _response_slots(t)
+        first_slot = lo if first_slot is None else first_slot
+        last_slot = hi if last_slot is None else last_slot
+    return C.request_grid(spark, t.relays(), first_slot, last_slot)
+
+
+def backfill_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Slot-relay requests of the stored response range still lacking a successful answer."""
+    from bidscope.operators import coverage as C
+
+    t = _tables(spark, root)
+    lo, hi = _response_slots(t)
+    return C.backfill_requests(spark, t.relays(), t.responses(), lo, hi)
+
+
+# ----------------------------------------------------------------- auction
+
+
+def delivered_winners(spark: SparkSession, root: str) -> DataFrame:
+    """One row per delivered block: winning builder, value, reporting relays."""
+    from bidscope.operators import auction as A
+
+    return A.delivered_winners(_tables(spark, root).delivered())
+
+
+def vanilla_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Slots of the delivered range without a relay-delivered block."""
+    from bidscope.operators import auction as A
+
+    t = _tables(spark, root)
+    d = t.delivered()
+    row = d.agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).first()
+    return A.vanilla_slots(spark, d, t.bids(), row["lo"], row["hi"])
+
+
+def busiest_bidder(bids: DataFrame) -> str | None:
+    """The builder with the most raw bid rows (ties: smallest key)."""
+    row = R.bid_builders(bids).orderBy(F.desc("n_bids"), F.asc("builder_pubkey")).first()
+    return None if row is None else row["builder_pubkey"]
+
+
+def winner_vs_builder(spark: SparkSession, root: str, builder_pubkey: str | None = None) -> DataFrame:
+    """One builder's best bid against the delivered winner in each delivered slot.
+
+    ``builder_pubkey`` defaults to the builder with the most raw bid rows.
+    """
+    from bidscope.operators import auction as A
+
+    t = _tables(spark, root)
+    bids = t.bids()
+    key = builder_pubkey if builder_pubkey is not None else busiest_bidder(bids)
+    return A.winner_vs_builder(t.delivered(), bids, key or "")
+
+
+def winner_vs_top_bid(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each delivered block was the highest bid the relays saw."""
+    from bidscope.operators import auction as A
+
+    t = _tables(spark, root)
+    return A.winner_vs_top_bid(t.delivered(), t.bids())
+
+
+def winner_timing(spark: SparkSession, root: str) -> DataFrame:
+    """When the winning block first reached a relay and how many bids came after."""
+    from bidscope.operators import auction as A
+
+    t = _tables(spark, root)
+    return A.winner_timing(t.delivered(), t.bids())
+
+
+def builder_win_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per builder: slots bid, slots won, win rate."""
+    from bidscope.operators import auction as A
+
+    t = _tables(spark, root)
+    return A.builder_win_rate(t.delivered(), t.bids())
+
+
+# --------------------------------------------------------------- bid stats
+
+
+def relay_bid_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per relay: bids, distinct blocks and builders, share of all bids."""
+    from bidscope.operators import bid_stats as B
+
+    t = _tables(spark, root)
+    return B.relay_bid_share(t.bids(), t.relays())
+
+
+def builder_relay_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Which relays each builder uses, with counts and top value."""
+    from bidscope.operators import bid_stats as B
+
+    return B.builder_relay_matrix(_tables(spark, root).bids())
+
+
+def multi_relay_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks sent to several relays and how far apart they arrived."""
+    from bidscope.operators import bid_stats as B
+
+    return B.multi_relay_blocks(_tables(spark, root).bids())
+
+
+def slot_competition(spark: SparkSession, root: str) -> DataFrame:
+    """Per slot: competing builders and the best-to-second margin."""
+    from bidscope.operators import bid_stats as B
+
+    return B.slot_competition(_tables(spark, root).bids())
+
+
+def top_builders_per_slot(spark: SparkSession, root: str) -> DataFrame:
+    """The three highest-bidding builders of each slot."""
+    from bidscope.operators import bid_stats as B
+
+    return B.top_builders_per_slot(_tables(spark, root).bids(), 3)
+
+
+def bid_ladder(spark: SparkSession, root: str) -> DataFrame:
+    """How each builder raised its bid during each slot."""
+    from bidscope.operators import bid_stats as B
+
+    return B.bid_ladder(_tables(spark, root).bids())
+
+
+def builder_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per builder and UTC day: bids, slots, relays and top bid."""
+    from bidscope.operators import bid_stats as B
+
+    return B.builder_daily_summary(_tables(spark, root).bids())
+
+
+def proposer_relay_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Which relays carry bids for each proposer fee recipient."""
+    from bidscope.operators import bid_stats as B
+
+    return B.proposer_relay_usage(_tables(spark, root).bids())
+
+
+def relay_slot_best(spark: SparkSession, root: str) -> DataFrame:
+    """The best bid each relay held in each slot and who made it."""
+    from bidscope.operators import bid_stats as B
+
+    return B.relay_slot_best(_tables(spark, root).bids())
+
+
+def builder_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """When and where each builder key first bid, and whether it is registered."""
+    from bidscope.operators import bid_stats as B
+
+    t = _tables(spark, root)
+    return B.builder_first_seen(t.bids(), t.registry())
+
+
+def late_bids(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bids at or below the processed cursor (left out by incremental runs)."""
+    from bidscope.operators import bid_stats as B
+
+    t = _tables(spark, root)
+    cursor = t.best_bids().agg(F.max("slot").alias("c")).first()["c"]
+    if cursor is None:
+        return B.late_bids(t.bids(), None)
+    return B.late_bids(t.bids(last_slot=cursor), cursor)
+
+
+def slot_clock(spark: SparkSession, root: str) -> DataFrame:
+    """Bid times mapped to clock slots and the start of the next slot."""
+    from bidscope.operators import bid_stats as B
+
+    return B.slot_clock(_tables(spark, root).bids())
+
+
+def timely_best_bids(
+    spark: SparkSession, root: str, cutoff_ms: int = 0, after_slot: int | None = None
+) -> DataFrame:
+    """Best bids per slot, builder and relay made no later than slot start + cutoff."""
+    from bidscope.operators import bid_stats as B
+
+    t = _tables(spark, root)
+    rng = _range(t, after_slot)
+    if rng.empty:
+        return B.timely_best_bids(t.bids(), 1, 0, cutoff_ms)
+    bids = t.bids(first_slot=rng.first, last_slot=rng.last)
+    return B.timely_best_bids(bids, rng.first, rng.last, cutoff_ms).select(
+        "slot", "builder_pubkey", "url", "highest_value", "n_dropped"
+    )
+
+
+# ------------------------------------------------------------------- names
+
+
+def named_builders(spark: SparkSession, root: str) -> DataFrame:
+    """Builder keys with their display names and entities."""
+    from bidscope.operators import names as N
+
+    t = _tables(spark, root)
+    return N.named_builders(t.bids(), t.names())
+
+
+def builder_entity_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Bids rolled up from keys to named builder entities."""
+    from bidscope.operators import names as N
+
+    t = _tables(spark, root)
+    return N.builder_entity_stats(t.bids(), t.names())
+
+
+# ------------------------------------------------------------------ approx
+
+
+def approx_distinct_builders(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct builders per relay and UTC day."""
+    from bidscope.operators import approx as AP
+
+    return AP.approx_distinct_builders(_tables(spark, root).bids())
+
+
+def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 of each builder's bid values in ETH."""
+    from bidscope.operators import approx as AP
+
+    return AP.approx_value_quantiles(_tables(spark, root).bids())
+
+
+def approx_heavy_builders(spark: SparkSession, root: str) -> DataFrame:
+    """Builders sending at least one percent of all bids, with their shares."""
+    from bidscope.operators import approx as AP
+
+    return AP.heavy_builders(_tables(spark, root).bids(), 0.01)
+
+
+# ----------------------------------------------------------------- quality
+
+
+def dedupe_bids_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct bid rows with their number of stored copies."""
+    from bidscope.operators import quality as Q
+
+    return Q.dedupe_bids(_tables(spark, root).bids())
+
+
+def dedupe_best_bids_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct rows of best_bids."""
+    from bidscope.operators import quality as Q
+
+    return Q.dedupe_best_bids(_tables(spark, root).best_bids())
+
+
+def best_bids_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rule violations in stored best_bids."""
+    from bidscope.operators import quality as Q
+
+    t = _tables(spark, root)
+    best = t.best_bids()
+    row = best.agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).first()
+    return Q.best_bids_check(spark, best, t.registry(), row["lo"], row["hi"])
