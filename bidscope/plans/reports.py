@@ -530,3 +530,25 @@ def best_bids_check(spark: SparkSession, root: str) -> DataFrame:
     best = t.best_bids()
     row = best.agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).first()
     return Q.best_bids_check(spark, best, t.registry(), row["lo"], row["hi"])
+
+
+# ------------------------------------------------------------------ source
+
+
+def relay_scan(
+    spark: SparkSession,
+    root: str,
+    first_slot: int | None = None,
+    last_slot: int | None = None,
+    fetch=None,
+) -> DataFrame:
+    """Fetch every listed relay's received-bids answer for each slot of a range.
+
+    The range defaults to the slots of the stored responses. Returns
+    ``relay_responses`` rows; ``fetch`` replaces the HTTP client (tests,
+    replays from files).
+    """
+    from bidscope.sources.relay_http import scan_relays
+
+    grid = request_grid(spark, root, first_slot, last_slot)
+    return scan_relays(grid, fetch)

@@ -93,6 +93,37 @@ NAMES_SCHEMA = T.StructType(
     ]
 )
 
+# Side tables written by the jobs.
+REJECTED = "rejected_bids"
+FAILED = "failed_requests"
+DISTINCT_BIDS = "distinct_bids"
+INGEST_LOG = "ingested_files"
+UNIQUE_BIDS = "unique_bids"
+PENDING_BEST = "pending_best"
+
+REJECTED_SCHEMA = T.StructType(
+    [
+        T.StructField("slot", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+FAILED_SCHEMA = T.StructType(
+    [
+        T.StructField("slot", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+DISTINCT_BIDS_SCHEMA = T.StructType(
+    BIDS_SCHEMA.fields + [T.StructField("n_copies", T.LongType())]
+)
+INGEST_LOG_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
+
 SCHEMAS = {
     RELAYS: RELAYS_SCHEMA,
     RELAY_RESPONSES: RESPONSES_SCHEMA,
@@ -101,6 +132,12 @@ SCHEMAS = {
     BEST_BIDS: BEST_BIDS_SCHEMA,
     DELIVERED: DELIVERED_SCHEMA,
     BUILDER_NAMES: NAMES_SCHEMA,
+    REJECTED: REJECTED_SCHEMA,
+    FAILED: FAILED_SCHEMA,
+    DISTINCT_BIDS: DISTINCT_BIDS_SCHEMA,
+    INGEST_LOG: INGEST_LOG_SCHEMA,
+    UNIQUE_BIDS: BIDS_SCHEMA,
+    PENDING_BEST: BEST_BIDS_SCHEMA,
 }
 
 # Fields of one bid object in a relay's JSON answer. Every field is read as

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from bidscope import schemas as S
 from bidscope.session import scratch_path
-from bidscope.sources.tables import BUCKET, bucket_of, conform, table_path
+from bidscope.sources.tables import BUCKET, SLOTS_PER_BUCKET, bucket_of, conform, table_path
 
 # Tables partitioned by slot bucket when written by this package.
-BUCKETED = {S.BUILDER_BIDS, S.BEST_BIDS}
+BUCKETED = {S.BUILDER_BIDS, S.BEST_BIDS, S.DISTINCT_BIDS, S.UNIQUE_BIDS, S.PENDING_BEST}
 
 
 def _prepared(df: DataFrame, name: str) -> DataFrame:
@@ -93,8 +93,6 @@ def staged_replace_buckets(
 
 def slot_buckets_between(first_slot: int, last_slot: int):
     """Bucket numbers covering an inclusive slot range."""
-    from bidscope.sources.tables import SLOTS_PER_BUCKET
-
     return first_slot // SLOTS_PER_BUCKET, last_slot // SLOTS_PER_BUCKET
 
 
