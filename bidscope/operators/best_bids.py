@@ -36,6 +36,7 @@ class SlotRange:
 
     after_slot: int | None
     horizon: int | None
+    cursor: int | None = None
 
     @property
     def first(self) -> int | None:
@@ -56,25 +57,29 @@ class SlotRange:
         return self.n_slots == 0
 
 
-def range_row(bids: DataFrame, best: DataFrame, after_slot: int | None = None) -> DataFrame:
-    """One row ``(after_slot, horizon, n_slots)`` resolving a run's range.
-
-    ``after_slot`` is the parameter when given (0 counts as given), else the
-    largest stored best-bid slot, else the smallest raw slot minus one. The
-    horizon is the largest raw slot minus two, NULL when there are no bids.
-    Both tables reduce to one column each and are combined by a union, so
-    the whole resolution is one aggregate.
-    """
+def _bounds(bids: DataFrame, best: DataFrame) -> DataFrame:
     parts = bids.select(
         F.col("slot").alias("bid_slot"), F.lit(None).cast("long").alias("best_slot")
     ).unionByName(
         best.select(F.lit(None).cast("long").alias("bid_slot"), F.col("slot").alias("best_slot"))
     )
-    agg = parts.agg(
+    return parts.agg(
         F.min("bid_slot").alias("min_bid"),
         F.max("bid_slot").alias("max_bid"),
         F.max("best_slot").alias("max_best"),
     )
+
+
+def range_row(bids: DataFrame, best: DataFrame, after_slot: int | None = None) -> DataFrame:
+    """One row ``(after_slot, horizon, n_slots)`` resolving a run's range.
+
+    ``after_slot`` is the parameter when given (0 counts as given), else the
+    largest stored best-bid slot, else the smallest raw slot minus one. The
+    horizon is the largest raw slot minus two, NULL when there are no bids.
+    Both tables reduce to one column each and are combined by a union, so
+    the whole resolution is one aggregate.
+    """
+    agg = _bounds(bids, best)
     given = F.lit(after_slot).cast("long")
     after = F.coalesce(given, F.col("max_best"), F.col("min_bid") - 1)
     horizon = F.col("max_bid") - F.lit(HOLD_BACK)
@@ -85,13 +90,14 @@ def range_row(bids: DataFrame, best: DataFrame, after_slot: int | None = None) -
         after.cast("long").alias("after_slot"),
         horizon.cast("long").alias("horizon"),
         n.cast("long").alias("n_slots"),
+        F.col("max_best").alias("cursor"),
     )
 
 
 def resolve_range(bids: DataFrame, best: DataFrame, after_slot: int | None = None) -> SlotRange:
-    """Compute the range as two driver-side scalars (one small aggregate job)."""
+    """Compute the range as driver-side scalars (one small aggregate job)."""
     row = range_row(bids, best, after_slot).first()
-    return SlotRange(row["after_slot"], row["horizon"])
+    return SlotRange(row["after_slot"], row["horizon"], row["cursor"])
 
 
 def best_per_relay(bids: DataFrame, first_slot: int, last_slot: int) -> DataFrame:

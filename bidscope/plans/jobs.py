@@ -83,10 +83,23 @@ def ingest_relay_responses(
     if not files:
         return spark.createDataFrame([], S.BIDS_SCHEMA)
     responses = spark.read.schema(S.RESPONSES_SCHEMA).parquet(*files)
+    before = _files_of(t, S.BUILDER_BIDS)
     write_ingested(spark, responses, warehouse)
     log = spark.createDataFrame([(f,) for f in files], S.INGEST_LOG_SCHEMA)
     sinks.append(log, warehouse, S.INGEST_LOG)
-    return I.parse_responses(spark.read.schema(S.RESPONSES_SCHEMA).parquet(*files))
+    added = sorted(_files_of(t, S.BUILDER_BIDS) - before)
+    if not added:
+        return spark.createDataFrame([], S.BIDS_SCHEMA)
+    base = t.path(S.BUILDER_BIDS)
+    appended = spark.read.option("basePath", base).parquet(*added)
+    return sinks.conform(appended, S.BUILDER_BIDS)
+
+
+def _files_of(t: Tables, name: str) -> set[str]:
+    """Data files of a stored table (a driver-side listing, as any read does)."""
+    if not t.exists(name):
+        return set()
+    return set(t.spark.read.parquet(t.path(name)).inputFiles())
 
 
 def append_bids(spark: SparkSession, warehouse: str, source: str | None = None) -> DataFrame:
@@ -142,6 +155,10 @@ def process_best_bids(
         spark, t.bids(first_slot=rng.first, last_slot=rng.last), t.registry(), rng
     )
     sinks.append(rows, warehouse, S.BEST_BIDS)
+    if rng.cursor is not None and rng.first <= rng.cursor:
+        # An explicit start inside the stored range: stored rows share the
+        # range, so return the computed rows rather than a read-back.
+        return rows
     return _tables(spark, warehouse).best_bids(first_slot=rng.first, last_slot=rng.last)
 
 

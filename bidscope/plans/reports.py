@@ -49,7 +49,7 @@ def refresh_registry_preview(spark: SparkSession, root: str) -> DataFrame:
 def processing_range(spark: SparkSession, root: str, after_slot: int | None = None) -> DataFrame:
     """The slot range the next best-bid run processes (one row)."""
     t = _tables(spark, root)
-    return BB.range_row(t.bids(), t.best_bids(), after_slot)
+    return BB.range_row(t.bids(), t.best_bids(), after_slot).drop("cursor")
 
 
 def _range(t: Tables, after_slot: int | None) -> BB.SlotRange:

@@ -60,17 +60,35 @@ def _pending(spark: SparkSession, checkpoint: str, first_slot=None, last_slot=No
     return read_table(spark, checkpoint, PENDING, first_slot=first_slot, last_slot=last_slot)
 
 
+def _merge(old, new, pick):
+    values = [v for v in (old, new) if v is not None]
+    return pick(values) if values else None
+
+
+def _seen_span(spark: SparkSession, checkpoint: str, lo, hi):
+    """Smallest and largest live slot read so far, kept next to the checkpoint.
+
+    Updating them is idempotent (a minimum and a maximum), so a re-run batch
+    leaves them as they were.
+    """
+    path = f"{checkpoint.rstrip('/')}/seen_span"
+    text = read_text(spark, path)
+    old_lo = old_hi = None
+    if text:
+        old_lo, old_hi = (None if v == "none" else int(v) for v in text.split(","))
+    new_lo, new_hi = _merge(old_lo, lo, min), _merge(old_hi, hi, max)
+    write_text(spark, path, ",".join("none" if v is None else str(v) for v in (new_lo, new_hi)))
+    return new_lo, new_hi
+
+
 def settle(spark: SparkSession, warehouse: str, checkpoint: str, start: int | None,
-           new_keys: bool, touched_min: int | None) -> None:
+           new_keys: bool, touched_min: int | None, seen_lo, newest) -> None:
     """Bring best_bids in line with the pending maxima read so far."""
     t = Tables(spark, warehouse)
-    newest = _pending(spark, checkpoint).agg(F.max("slot").alias("m")).first()["m"]
     if newest is None:
         return
     horizon = newest - BB.HOLD_BACK
-    base = start if start is not None else (
-        _pending(spark, checkpoint).agg(F.min("slot").alias("m")).first()["m"] - 1
-    )
+    base = start if start is not None else seen_lo - 1
     if horizon <= base:
         return
     emitted = None
@@ -121,22 +139,29 @@ def stream_best_bids(
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, checkpoint, batch_id):
             return
-        rows = batch.where(F.col("slot").isNotNull())
-        live = rows if start is None else rows.where(F.col("slot") > F.lit(start))
-        partial = live.groupBy("slot", "builder_pubkey", "url").agg(
-            F.max(F.when(F.col("builder_pubkey").isNotNull(), F.col("value"))).alias(
-                "highest_value"
+        batch = batch.persist()
+        try:
+            rows = batch.where(F.col("slot").isNotNull())
+            is_live = F.lit(True) if start is None else F.col("slot") > F.lit(start)
+            stats = rows.agg(
+                F.min(F.when(is_live, F.col("slot"))).alias("touched_min"),
+                F.max(F.when(is_live, F.col("slot"))).alias("live_max"),
+                F.count(F.when(~is_live, F.lit(1))).alias("n_late"),
+            ).first()
+            live = rows.where(is_live)
+            partial = live.groupBy("slot", "builder_pubkey", "url").agg(
+                F.max(F.when(F.col("builder_pubkey").isNotNull(), F.col("value"))).alias(
+                    "highest_value"
+                )
             )
-        )
-        sinks.append(partial, checkpoint, PENDING)
-        n_late = 0 if start is None else rows.where(F.col("slot") <= F.lit(start)).count()
-        late = spark.createDataFrame([(batch_id, n_late)], "batch_id long, n_late long")
-        late.write.mode("append").parquet(sinks.table_path(warehouse, LATE))
-        before = Tables(spark, warehouse).registry().count()
-        add_unseen_keys(spark, batch.where(F.col("builder_pubkey").isNotNull()), warehouse)
-        new_keys = Tables(spark, warehouse).registry().count() > before
-        touched_min = live.agg(F.min("slot").alias("m")).first()["m"]
-        settle(spark, warehouse, checkpoint, start, new_keys, touched_min)
+            sinks.append(partial, checkpoint, PENDING)
+            late = spark.createDataFrame([(batch_id, stats["n_late"])], "batch_id long, n_late long")
+            late.write.mode("append").parquet(sinks.table_path(warehouse, LATE))
+            new_keys = add_unseen_keys(spark, batch, warehouse)
+            seen_lo, newest = _seen_span(spark, checkpoint, stats["touched_min"], stats["live_max"])
+            settle(spark, warehouse, checkpoint, start, new_keys, stats["touched_min"], seen_lo, newest)
+        finally:
+            batch.unpersist()
         mark_batch(spark, checkpoint, batch_id)
 
     writer = bids.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

@@ -19,14 +19,17 @@ from bidscope.sources.tables import Tables
 from bidscope.streaming.common import file_stream, run
 
 
-def add_unseen_keys(spark: SparkSession, keys: DataFrame, warehouse: str) -> None:
-    """Insert the keys of ``keys`` that the registry table lacks."""
+def add_unseen_keys(spark: SparkSession, keys: DataFrame, warehouse: str) -> bool:
+    """Insert the keys of ``keys`` that the registry table lacks; True when any were added."""
     t = Tables(spark, warehouse)
-    fresh = keys.select("builder_pubkey").distinct().join(
+    fresh = keys.where(F.col("builder_pubkey").isNotNull()).select("builder_pubkey").distinct().join(
         t.registry().select("builder_pubkey"), "builder_pubkey", "left_anti"
     )
-    if not t.exists(S.REGISTRY) or fresh.limit(1).count() > 0:
+    exists = t.exists(S.REGISTRY)
+    added = fresh.limit(1).count() > 0
+    if added or not exists:
         sinks.append(fresh, warehouse, S.REGISTRY)
+    return added
 
 
 def stream_registry(
