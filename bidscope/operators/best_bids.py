@@ -94,6 +94,20 @@ def range_row(bids: DataFrame, best: DataFrame, after_slot: int | None = None) -
     )
 
 
+def range_from_bounds(
+    after_slot: int | None, bid_min: int | None, bid_max: int | None, best_max: int | None
+) -> SlotRange:
+    """The same rule as :func:`range_row`, from already known slot bounds."""
+    if after_slot is not None:
+        after = after_slot
+    elif best_max is not None:
+        after = best_max
+    else:
+        after = None if bid_min is None else bid_min - 1
+    horizon = None if bid_max is None else bid_max - HOLD_BACK
+    return SlotRange(after, horizon, best_max)
+
+
 def resolve_range(bids: DataFrame, best: DataFrame, after_slot: int | None = None) -> SlotRange:
     """Compute the range as driver-side scalars (one small aggregate job)."""
     row = range_row(bids, best, after_slot).first()

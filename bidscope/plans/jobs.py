@@ -96,10 +96,7 @@ def ingest_relay_responses(
 
 
 def _files_of(t: Tables, name: str) -> set[str]:
-    """Data files of a stored table (a driver-side listing, as any read does)."""
-    if not t.exists(name):
-        return set()
-    return set(t.spark.read.parquet(t.path(name)).inputFiles())
+    return t.files(name)
 
 
 def append_bids(spark: SparkSession, warehouse: str, source: str | None = None) -> DataFrame:
@@ -119,19 +116,35 @@ def refresh_registry(spark: SparkSession, warehouse: str) -> DataFrame:
     """Add every builder key seen in raw bids to the registry; return the registry.
 
     Creates the registry when absent and inserts only unseen keys, so
-    existing entries stay and a second run adds nothing.
+    existing entries stay and a second run adds nothing. Only bid files not
+    scanned by an earlier refresh are read (raw bids are append-only); the
+    scanned files are logged after the registry write commits, so a failed
+    run rescans them.
     """
     t = _tables(spark, warehouse)
-    registry = t.registry()
-    fresh = R.new_builders(t.bids(), registry)
-    if t.exists(S.REGISTRY):
-        if fresh.limit(1).count() > 0:
-            sinks.append(fresh, warehouse, S.REGISTRY)
-    else:
+    files = t.files(S.BUILDER_BIDS)
+    if t.exists(S.REGISTRY_LOG):
+        files -= {r["path"] for r in t.read(S.REGISTRY_LOG).collect()}
+    if not files:
+        if not t.exists(S.REGISTRY):
+            sinks.append(spark.createDataFrame([], S.REGISTRY_SCHEMA), warehouse, S.REGISTRY)
+        return _tables(spark, warehouse).registry()
+    new_bids = spark.read.option("basePath", t.path(S.BUILDER_BIDS)).parquet(*sorted(files))
+    fresh = R.new_builders(sinks.conform(new_bids, S.BUILDER_BIDS), t.registry())
+    if not t.exists(S.REGISTRY) or fresh.limit(1).count() > 0:
         sinks.append(fresh, warehouse, S.REGISTRY)
+    log = spark.createDataFrame([(f,) for f in sorted(files)], S.INGEST_LOG_SCHEMA)
+    sinks.append(log, warehouse, S.REGISTRY_LOG)
     return _tables(spark, warehouse).registry()
 
 
+def _range(t: Tables, after_slot: int | None) -> BB.SlotRange:
+    """Resolve a run's range from slot bounds (bucket-pruned on bucketed tables)."""
+    bid_min, bid_max = t.slot_bounds(S.BUILDER_BIDS)
+    _, best_max = t.slot_bounds(S.BEST_BIDS)
+    return BB.range_from_bounds(after_slot, bid_min, bid_max, best_max)
+
+
 # --------------------------------------------------------------- best bids
 
 
@@ -148,7 +161,7 @@ def process_best_bids(
     """
     refresh_registry(spark, warehouse)
     t = _tables(spark, warehouse)
-    rng = BB.resolve_range(t.bids(), t.best_bids(), after_slot)
+    rng = _range(t, after_slot)
     if rng.empty:
         return spark.createDataFrame([], S.BEST_BIDS_SCHEMA)
     rows = BB.process_range(

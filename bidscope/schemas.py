@@ -98,6 +98,7 @@ REJECTED = "rejected_bids"
 FAILED = "failed_requests"
 DISTINCT_BIDS = "distinct_bids"
 INGEST_LOG = "ingested_files"
+REGISTRY_LOG = "registry_scanned_files"
 UNIQUE_BIDS = "unique_bids"
 PENDING_BEST = "pending_best"
 
@@ -136,6 +137,7 @@ SCHEMAS = {
     FAILED: FAILED_SCHEMA,
     DISTINCT_BIDS: DISTINCT_BIDS_SCHEMA,
     INGEST_LOG: INGEST_LOG_SCHEMA,
+    REGISTRY_LOG: INGEST_LOG_SCHEMA,
     UNIQUE_BIDS: BIDS_SCHEMA,
     PENDING_BEST: BEST_BIDS_SCHEMA,
 }

@@ -75,6 +75,50 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def bucket_numbers(spark: SparkSession, root: str, name: str) -> list[int] | None:
+    """Slot buckets present in a bucketed table, from its directory listing.
+
+    Returns None when the table is not bucketed. Only directory names are
+    listed; no data file is opened.
+    """
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return None
+    found, bucketed = [], False
+    prefix = f"{BUCKET}="
+    for status in fs.listStatus(hpath):
+        entry = status.getPath().getName()
+        if status.isDirectory() and entry.startswith(prefix):
+            bucketed = True
+            value = entry[len(prefix):]
+            if value.lstrip("-").isdigit():
+                found.append(int(value))
+    return sorted(found) if bucketed else None
+
+
+def slot_bounds(spark: SparkSession, root: str, name: str) -> tuple[int | None, int | None]:
+    """Smallest and largest non-null slot of a stored table.
+
+    On a bucketed table only the first and the last bucket are scanned (the
+    extremes lie there by construction); otherwise the slot column is
+    aggregated over the whole table. Absent or empty tables give (None, None).
+    """
+    if not table_exists(spark, root, name):
+        return None, None
+    buckets = bucket_numbers(spark, root, name)
+    raw = spark.read.parquet(table_path(root, name))
+    if buckets is not None:
+        if not buckets:
+            return None, None
+        lo, hi = buckets[0], buckets[-1]
+        raw = raw.where(F.col(BUCKET).isin(lo, hi))
+    row = raw.agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], S.SCHEMAS[name])
 
@@ -104,6 +148,15 @@ class Tables:
     def read_or_empty(self, name: str, **kw) -> DataFrame:
         return read_or_empty(self.spark, self.root, name, **kw)
 
+    def slot_bounds(self, name: str) -> tuple[int | None, int | None]:
+        return slot_bounds(self.spark, self.root, name)
+
+    def files(self, name: str) -> set[str]:
+        """Data files of a table (a driver-side listing, as any read does)."""
+        if not self.exists(name):
+            return set()
+        return set(self.spark.read.parquet(self.path(name)).inputFiles())
+
     def relays(self) -> DataFrame:
         return self.read(S.RELAYS)
 

@@ -51,7 +51,7 @@ def _start_cursor(spark: SparkSession, warehouse: str, checkpoint: str) -> int |
     text = read_text(spark, path)
     if text is not None:
         return None if text == "none" else int(text)
-    cur = Tables(spark, warehouse).best_bids().agg(F.max("slot").alias("c")).first()["c"]
+    _, cur = Tables(spark, warehouse).slot_bounds(S.BEST_BIDS)
     write_text(spark, path, "none" if cur is None else str(cur))
     return cur
 
