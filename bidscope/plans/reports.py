@@ -53,7 +53,12 @@ def processing_range(spark: SparkSession, root: str, after_slot: int | None = No
 
 
 def _range(t: Tables, after_slot: int | None) -> BB.SlotRange:
-    return BB.resolve_range(t.bids(), t.best_bids(), after_slot)
+    """The processing range from slot bounds (edge buckets only on bucketed tables)."""
+    from bidscope import schemas as S
+
+    bid_min, bid_max = t.slot_bounds(S.BUILDER_BIDS)
+    _, best_max = t.slot_bounds(S.BEST_BIDS)
+    return BB.range_from_bounds(after_slot, bid_min, bid_max, best_max)
 
 
 def best_bid_per_relay(spark: SparkSession, root: str, after_slot: int | None = None) -> DataFrame:
@@ -110,18 +115,19 @@ def busiest_builder(best: DataFrame) -> str | None:
     return None if row is None else row["builder_pubkey"]
 
 
-def builder_series(spark: SparkSession, root: str, builder_pubkey: str | None = None) -> DataFrame:
+def builder_series(
+    spark: SparkSession, root: str, builder_pubkey: str | None = None, newest_first: bool = False
+) -> DataFrame:
     """One builder's highest bid per processed slot, in exact ETH and as a double.
 
     ``builder_pubkey`` is matched exactly; when omitted the builder with the
-    most real rows in ``best_bids`` is taken.
+    most real rows in ``best_bids`` is taken. Oldest slot first unless
+    ``newest_first``.
     """
     t = _tables(spark, root)
     best = t.best_bids()
     key = builder_pubkey if builder_pubkey is not None else busiest_builder(best)
-    if key is None:
-        return SE.builder_series(best, "")
-    return SE.builder_series(best, key)
+    return SE.builder_series(best, "" if key is None else key, newest_first)
 
 
 def builder_series_all(spark: SparkSession, root: str) -> DataFrame:

@@ -126,3 +126,10 @@ def test_input_order_and_repeats_do_not_matter(spark):
     shuffled = list(reversed(INPUT)) + INPUT[:4]
     wh = fresh(spark, shuffled)
     assert best_rows(jobs.process_best_bids(spark, wh, after_slot=100)) == EXPECTED
+
+
+def test_series_newest_first(spark):
+    wh = fresh(spark)
+    jobs.process_best_bids(spark, wh, after_slot=100)
+    rows = reports.builder_series(spark, wh, "A", newest_first=True).collect()
+    assert [r["slot"] for r in rows] == [103, 102, 101]
