@@ -168,6 +168,67 @@ def stream_best_bids(
     return run(writer, available_now)
 
 
+def settled_best_bids(
+    bids: DataFrame, after_slot: int | None = None, clock=None
+) -> DataFrame:
+    """Per-relay best bids of settled slots, as a watermarked window aggregation.
+
+    Each bid's slot start is its event time; a tumbling window of one slot,
+    offset to the clock's anchor, groups a slot's bids per builder and relay.
+    A 12-second watermark releases a slot's window once a bid two slots newer
+    has been seen (the window of slot s ends at the start of s + 1, and the
+    watermark trails the newest slot start by one slot), so the two newest
+    slots are held back. State is dropped after release, so it stays bounded
+    by the open slots. Bids arriving after their slot was released are
+    dropped by the watermark: this form suits feeds that arrive in slot
+    order; :func:`stream_best_bids` handles any arrival order.
+    """
+    from bidscope.functions.clock import DEFAULT_CLOCK
+
+    clock = clock or DEFAULT_CLOCK
+    per_slot = f"{clock.seconds_per_slot} seconds"
+    offset = f"{clock.anchor_seconds % clock.seconds_per_slot} seconds"
+    valid = bids.where(
+        F.col("slot").isNotNull()
+        & F.col("builder_pubkey").isNotNull()
+        & F.col("value").isNotNull()
+    )
+    if after_slot is not None:
+        valid = valid.where(F.col("slot") > F.lit(after_slot))
+    timed = valid.withColumn("slot_ts", clock.start_time("slot")).withWatermark("slot_ts", per_slot)
+    return (
+        timed.groupBy(F.window("slot_ts", per_slot, per_slot, offset), "slot", "builder_pubkey", "url")
+        .agg(F.max("value").alias("highest_value"))
+        .select("slot", "builder_pubkey", "url", "highest_value")
+    )
+
+
+def stream_settled_best_bids(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    after_slot: int | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Append settled per-relay best bids to the Parquet folder ``output``.
+
+    Uses Spark's file sink, which commits each micro-batch exactly once
+    through its own log, so a restart neither loses nor repeats rows.
+    """
+    use_utc(spark)
+    bids = file_stream(spark, source, S.BIDS_SCHEMA, max_files_per_trigger)
+    writer = (
+        settled_best_bids(bids, after_slot)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+    )
+    return run(writer, available_now)
+
+
 def late_bid_count(spark: SparkSession, warehouse: str) -> int:
     """Bids the stream left out because their slot was at or below its start cursor."""
     path = sinks.table_path(warehouse, LATE)

@@ -123,3 +123,25 @@ def test_coverage_stream_updates_late_answers(spark, data_dir):
     assert rows_of_spark(SC.current_coverage(spark, wh)) == rows_of_spark(
         reports.relay_coverage(spark, root)
     )
+
+
+def test_watermarked_stream_on_slot_ordered_input(spark, data_dir):
+    root = root01(data_dir)
+    bids = read_table(spark, root, S.BUILDER_BIDS)
+    cursor = read_table(spark, root, S.BEST_BIDS).agg(F.max("slot")).first()[0]
+    ordered = bids.where(F.col("slot") > cursor).orderBy("slot")
+    folder = tempfile.mkdtemp(prefix="bidscope-wm-")
+    src = f"{folder}/in"
+    ordered.withColumn("_part", F.floor((F.col("slot") - cursor) / 50)).write.partitionBy(
+        "_part"
+    ).parquet(f"{folder}/staged")
+    parts = sorted(
+        r[0] for r in spark.read.parquet(f"{folder}/staged").select("_part").distinct().collect()
+    )
+    arrive(
+        [spark.read.parquet(f"{folder}/staged/_part={p}") for p in parts], src
+    )
+    SB.stream_settled_best_bids(spark, src, f"{folder}/out", f"{folder}/ckpt", cursor, 1)
+    got = spark.read.parquet(f"{folder}/out")
+    want = reports.best_bid_per_relay(spark, root)
+    assert rows_of_spark(got.select("slot", "builder_pubkey", "url", "highest_value")) == rows_of_spark(want)
