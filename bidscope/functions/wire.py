@@ -20,6 +20,15 @@ from pyspark.sql import types as T
 
 from bidscope.schemas import WIRE_BODY, WIRE_OBJECT
 
+# Path and query of a relay's "bids received for slot S" endpoint, after the base URL.
+REQUEST_PATH = "/relay/v1/data/bidtraces/builder_blocks_received?slot="
+
+
+def request_url(base_url: str, slot: int) -> str:
+    """The request URL for one relay and slot."""
+    return f"{base_url}{REQUEST_PATH}{slot}"
+
+
 # Kinds of failed requests.
 NO_ANSWER = "no_answer"
 HTTP_ERROR = "http_error"

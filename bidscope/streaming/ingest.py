@@ -47,3 +47,59 @@ def stream_ingest(
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
         return writer.start()
     return run(writer, True)
+
+
+def stream_collect(
+    spark: SparkSession,
+    relays: list[str],
+    warehouse: str,
+    checkpoint: str,
+    start_slot: int | None = None,
+    source_format: str = "relay_bids",
+    options: dict | None = None,
+    available_now: bool = False,
+    trigger_seconds: int = 12,
+):
+    """Continuous collection from the relays themselves.
+
+    The ``relay_bids`` source (see :mod:`bidscope.sources.relay_source`)
+    fetches each due slot from every relay with the slot as the stream
+    offset. Each micro-batch first appends the raw answers to the
+    warehouse's ``relay_responses`` (a refetch may differ, so answers are
+    kept as received), then ingests them like :func:`stream_ingest`.
+    ``available_now`` processes the due slots and stops (with an
+    ``end_slot`` option it replays a fixed range).
+    """
+    from bidscope.sources import sinks
+    from bidscope.sources.relay_source import RelayBidsSource
+    from bidscope.sources.tables import Tables
+
+    use_utc(spark)
+    if source_format == RelayBidsSource.name():
+        spark.dataSource.register(RelayBidsSource)
+    reader = spark.readStream.format(source_format).option("relays", "\n".join(relays))
+    if start_slot is not None:
+        reader = reader.option("start_slot", str(start_slot))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, str(value))
+    answers = reader.load()
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch_done(spark, checkpoint, batch_id):
+            return
+        t = Tables(spark, warehouse)
+        before = t.files(S.RELAY_RESPONSES)
+        sinks.append(batch, warehouse, S.RELAY_RESPONSES)
+        stored = sorted(t.files(S.RELAY_RESPONSES) - before)
+        if stored:
+            # Parse the answers as stored: a recomputed batch would fetch again.
+            write_ingested(spark, spark.read.schema(S.RESPONSES_SCHEMA).parquet(*stored), warehouse)
+        mark_batch(spark, checkpoint, batch_id)
+
+    writer = answers.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if available_now:
+        query = writer.start()
+        query.processAllAvailable()
+        query.stop()
+        return query
+    return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
