@@ -60,6 +60,29 @@ def _pending(spark: SparkSession, checkpoint: str, first_slot=None, last_slot=No
     return read_table(spark, checkpoint, PENDING, first_slot=first_slot, last_slot=last_slot)
 
 
+def _batch_new_keys(spark, checkpoint: str, batch_id: int, batch: DataFrame, warehouse: str):
+    """Builders first seen in this batch, recorded so a re-run sees the same list."""
+    import json
+
+    path = f"{checkpoint.rstrip('/')}/new_keys/{batch_id}"
+    text = read_text(spark, path)
+    if text is not None:
+        add_unseen_keys(spark, batch, warehouse)
+        return json.loads(text)
+    t = Tables(spark, warehouse)
+    fresh = [
+        r["builder_pubkey"]
+        for r in batch.where(F.col("builder_pubkey").isNotNull())
+        .select("builder_pubkey")
+        .distinct()
+        .join(t.registry().select("builder_pubkey"), "builder_pubkey", "left_anti")
+        .collect()
+    ]
+    write_text(spark, path, json.dumps(fresh))
+    add_unseen_keys(spark, batch, warehouse)
+    return fresh
+
+
 def _merge(old, new, pick):
     values = [v for v in (old, new) if v is not None]
     return pick(values) if values else None
@@ -82,8 +105,14 @@ def _seen_span(spark: SparkSession, checkpoint: str, lo, hi):
 
 
 def settle(spark: SparkSession, warehouse: str, checkpoint: str, start: int | None,
-           new_keys: bool, touched_min: int | None, seen_lo, newest) -> None:
-    """Bring best_bids in line with the pending maxima read so far."""
+           new_keys: list[str], touched_min: int | None, seen_lo, newest) -> None:
+    """Bring best_bids in line with the pending maxima read so far.
+
+    Slots up to the horizon that were never emitted are appended. Emitted
+    slots that received bids in this batch are recomputed by replacing their
+    buckets. Builders seen for the first time get zero rows in the other
+    emitted slots by a plain append: they had no rows in earlier batches.
+    """
     t = Tables(spark, warehouse)
     if newest is None:
         return
@@ -96,10 +125,14 @@ def settle(spark: SparkSession, warehouse: str, checkpoint: str, start: int | No
         emitted = t.best_bids(first_slot=base + 1).agg(F.max("slot").alias("m")).first()["m"]
     done = emitted if emitted is not None else base
     lo = done + 1
-    if new_keys and done > base:
-        lo = base + 1
-    elif touched_min is not None and touched_min <= done:
+    if touched_min is not None and touched_min <= done:
         lo = max(touched_min, base + 1)
+    if new_keys and lo > base + 1:
+        first, last = base + 1, min(lo - 1, done)
+        keys = spark.createDataFrame([(k,) for k in new_keys], "builder_pubkey string")
+        stored = t.best_bids(first_slot=first, last_slot=last).join(keys, "builder_pubkey", "left_semi")
+        zeros = BB.absent_builders(BB.slot_grid(spark, keys, first, last), stored)
+        sinks.append(zeros, warehouse, S.BEST_BIDS)
     if lo > horizon:
         return
     rng = BB.SlotRange(lo - 1, horizon)
@@ -157,7 +190,7 @@ def stream_best_bids(
             sinks.append(partial, checkpoint, PENDING)
             late = spark.createDataFrame([(batch_id, stats["n_late"])], "batch_id long, n_late long")
             late.write.mode("append").parquet(sinks.table_path(warehouse, LATE))
-            new_keys = add_unseen_keys(spark, batch, warehouse)
+            new_keys = _batch_new_keys(spark, checkpoint, batch_id, batch, warehouse)
             seen_lo, newest = _seen_span(spark, checkpoint, stats["touched_min"], stats["live_max"])
             settle(spark, warehouse, checkpoint, start, new_keys, stats["touched_min"], seen_lo, newest)
         finally:

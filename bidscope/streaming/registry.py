@@ -19,16 +19,20 @@ from bidscope.sources.tables import Tables
 from bidscope.streaming.common import file_stream, run
 
 
-def add_unseen_keys(spark: SparkSession, keys: DataFrame, warehouse: str) -> bool:
-    """Insert the keys of ``keys`` that the registry table lacks; True when any were added."""
+def add_unseen_keys(spark: SparkSession, keys: DataFrame, warehouse: str) -> list[str]:
+    """Insert the keys of ``keys`` that the registry table lacks; return the keys added.
+
+    The keys added by one micro-batch are builders never seen before, a
+    handful at most, so they are returned to the caller as a list.
+    """
     t = Tables(spark, warehouse)
     fresh = keys.where(F.col("builder_pubkey").isNotNull()).select("builder_pubkey").distinct().join(
         t.registry().select("builder_pubkey"), "builder_pubkey", "left_anti"
     )
-    exists = t.exists(S.REGISTRY)
-    added = fresh.limit(1).count() > 0
-    if added or not exists:
-        sinks.append(fresh, warehouse, S.REGISTRY)
+    added = [r["builder_pubkey"] for r in fresh.collect()]
+    if added or not t.exists(S.REGISTRY):
+        rows = spark.createDataFrame([(k,) for k in added], S.REGISTRY_SCHEMA)
+        sinks.append(rows, warehouse, S.REGISTRY)
     return added
 
 

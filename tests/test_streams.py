@@ -145,3 +145,19 @@ def test_watermarked_stream_on_slot_ordered_input(spark, data_dir):
     got = spark.read.parquet(f"{folder}/out")
     want = reports.best_bid_per_relay(spark, root)
     assert rows_of_spark(got.select("slot", "builder_pubkey", "url", "highest_value")) == rows_of_spark(want)
+
+
+def test_best_bid_settle_is_idempotent(spark, data_dir):
+    root = root01(data_dir)
+    wh = copy_tables(spark, root, [S.REGISTRY, S.BEST_BIDS])
+    src = f"{wh}/_incoming"
+    ckpt = f"{wh}/_ckpt"
+    arrive(split(spark, root, S.BUILDER_BIDS, 2), src)
+    SB.stream_best_bids(spark, src, wh, ckpt, max_files_per_trigger=1)
+    before = rows_of_spark(Tables(spark, wh).best_bids())
+    start = SB._start_cursor(spark, wh, ckpt)
+    seen_lo, newest = SB._seen_span(spark, ckpt, None, None)
+    key = Tables(spark, wh).registry().first()["builder_pubkey"]
+    SB.settle(spark, wh, ckpt, start, [key], None, seen_lo, newest)
+    SB.settle(spark, wh, ckpt, start, [key], seen_lo, seen_lo, newest)
+    assert rows_of_spark(Tables(spark, wh).best_bids()) == before
