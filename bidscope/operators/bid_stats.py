@@ -283,3 +283,71 @@ def timely_best_bids(
         )
     )
     return agg.where(F.col("highest_value").isNotNull())
+
+
+def relay_disagreement(bids: DataFrame) -> DataFrame:
+    """(slot, builder) pairs whose best bid differs between the relays that carried it.
+
+    A builder usually sends the same block to several relays; different
+    per-relay maxima mean a relay missed the builder's later (higher) bids,
+    for instance through propagation delay. Per-relay maxima are aggregated
+    first, so the pair-level step sees at most one row per relay.
+    """
+    per_relay = (
+        bids.where(
+            F.col("slot").isNotNull()
+            & F.col("builder_pubkey").isNotNull()
+            & F.col("value").isNotNull()
+        )
+        .groupBy("slot", "builder_pubkey", "url")
+        .agg(F.max("value").alias("best"))
+    )
+    pairs = per_relay.groupBy("slot", "builder_pubkey").agg(
+        F.count(F.lit(1)).alias("n_relays"),
+        F.min("best").alias("low_value"),
+        F.max("best").alias("high_value"),
+    )
+    return pairs.where(F.col("low_value") < F.col("high_value")).select(
+        "slot",
+        "builder_pubkey",
+        F.col("n_relays").cast("int").alias("n_relays"),
+        "low_value",
+        "high_value",
+        (F.col("high_value") - F.col("low_value")).cast("decimal(38,0)").alias("spread"),
+    )
+
+
+def bid_arrival_profile(bids: DataFrame, clock: SlotClock = DEFAULT_CLOCK) -> DataFrame:
+    """Per builder and relay: when bids arrive relative to their slot's start.
+
+    ``offset_ms`` is ``timestamp_ms`` minus the slot start in epoch ms;
+    negative offsets are bids made before the slot began. Median and 90th
+    percentile are sketch-based (rank error at most 1/1000 of the rows).
+    """
+    offset = F.col("timestamp_ms") - clock.start_ms("slot")
+    agg = (
+        bids.where(
+            F.col("slot").isNotNull()
+            & F.col("builder_pubkey").isNotNull()
+            & F.col("timestamp_ms").isNotNull()
+        )
+        .withColumn("offset_ms", offset)
+        .groupBy("builder_pubkey", "url")
+        .agg(
+            F.count(F.lit(1)).alias("n_bids"),
+            F.min("offset_ms").alias("first_offset_ms"),
+            F.max("offset_ms").alias("last_offset_ms"),
+            F.percentile_approx("offset_ms", [0.5, 0.9], 1000).alias("q"),
+            F.avg((F.col("offset_ms") > 0).cast("double")).alias("share_after_start"),
+        )
+    )
+    return agg.select(
+        "builder_pubkey",
+        "url",
+        "n_bids",
+        "first_offset_ms",
+        F.col("q")[0].alias("p50_offset_ms"),
+        F.col("q")[1].alias("p90_offset_ms"),
+        "last_offset_ms",
+        "share_after_start",
+    )

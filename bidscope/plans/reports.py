@@ -558,3 +558,17 @@ def relay_scan(
 
     grid = request_grid(spark, root, first_slot, last_slot)
     return scan_relays(grid, fetch)
+
+
+def relay_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """Slot-builder pairs whose best bid differs between relays."""
+    from bidscope.operators import bid_stats as B
+
+    return B.relay_disagreement(_tables(spark, root).bids())
+
+
+def bid_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per builder and relay: bid arrival times relative to slot start."""
+    from bidscope.operators import bid_stats as B
+
+    return B.bid_arrival_profile(_tables(spark, root).bids())

@@ -55,6 +55,7 @@ REPORTS = {
     "relay_slot_best": reports.relay_slot_best,
     "relay_gaps": reports.relay_gaps,
     "refetch_changes": reports.refetch_changes,
+    "relay_disagreement": reports.relay_disagreement,
     "ingest_relay_responses": reports.ingest_preview,
     "dedupe_bids": reports.dedupe_bids_preview,
     "dedupe_best_bids": reports.dedupe_best_bids_preview,

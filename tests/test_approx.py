@@ -60,3 +60,26 @@ def test_heavy_builders_thresholds(spark, data_dir):
             assert key in got and abs(got[key] - float(share)) <= 0.005
         if share < 0.005:
             assert key not in got
+
+
+def test_arrival_profile_against_brute_force(spark, data_dir):
+    root = root01(data_dir)
+    got = {(r["builder_pubkey"], r["url"]): r for r in reports.bid_arrival_profile(spark, root).collect()}
+    offsets = {}
+    for key, url, slot, ts in duck(root).execute(
+        """SELECT builder_pubkey, url, slot, timestamp_ms FROM builder_bids
+           WHERE slot IS NOT NULL AND builder_pubkey IS NOT NULL AND timestamp_ms IS NOT NULL"""
+    ).fetchall():
+        offsets.setdefault((key, url), []).append(ts - (1689423733 + (slot - 6884807) * 12) * 1000)
+    assert set(got) == set(offsets)
+    for k, vals in offsets.items():
+        vals.sort()
+        row, n = got[k], len(vals)
+        assert row["n_bids"] == n
+        assert row["first_offset_ms"] == vals[0] and row["last_offset_ms"] == vals[-1]
+        assert abs(row["share_after_start"] - sum(v > 0 for v in vals) / n) < 1e-9
+        for q, col in [(0.5, "p50_offset_ms"), (0.9, "p90_offset_ms")]:
+            est = row[col]
+            below = sum(v < est for v in vals)
+            at_most = sum(v <= est for v in vals)
+            assert below - 0.01 * n - 1 <= q * n <= at_most + 0.01 * n + 1
