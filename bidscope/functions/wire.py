@@ -84,26 +84,20 @@ def response_state(status: str = "status_code", body: str = "body") -> Column:
 
 
 def bid_objects(body: Column | str = "body") -> Column:
-    """Array of ``struct(position, obj)`` for the JSON objects of an array body.
+    """The elements of an array body as bid structs; NULL for non-object elements.
 
-    The common case (an array of objects) is parsed once. An array that also
-    holds non-objects cannot be parsed as an array of structs, so it falls
-    back to reading each element as text and parsing the objects among them;
-    positions stay those of the original array.
+    The common case (an array of objects) is parsed once, straight into
+    structs. An array that also holds non-objects cannot be parsed that way,
+    so only then each element is read as text and the objects among them
+    parsed; other elements stay NULL, so array positions are kept. Explode
+    the result with ``posexplode`` to get each object's position.
     """
     b = F.col(body) if isinstance(body, str) else body
-    fast = F.transform(
-        F.from_json(b, WIRE_BODY),
-        lambda o, i: F.struct(i.alias("position"), o.alias("obj")),
-    )
-    elements = F.transform(
+    fast = F.from_json(b, WIRE_BODY)
+    slow = F.transform(
         F.from_json(b, T.ArrayType(T.StringType())),
-        lambda e, i: F.struct(
-            i.alias("position"),
-            F.when(F.ltrim(e).startswith("{"), F.from_json(e, WIRE_OBJECT)).alias("obj"),
-        ),
+        lambda e: F.when(F.ltrim(e).startswith("{"), F.from_json(e, WIRE_OBJECT)),
     )
-    slow = F.filter(elements, lambda x: x["obj"].isNotNull())
     return F.coalesce(fast, slow)
 
 
