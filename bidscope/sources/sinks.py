@@ -15,7 +15,6 @@ staging copy is made by the same call and removed after the overwrite.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bidscope import schemas as S
 from bidscope.session import scratch_path
@@ -94,7 +93,3 @@ def staged_replace_buckets(
 def slot_buckets_between(first_slot: int, last_slot: int):
     """Bucket numbers covering an inclusive slot range."""
     return first_slot // SLOTS_PER_BUCKET, last_slot // SLOTS_PER_BUCKET
-
-
-def in_buckets(lo: int, hi: int):
-    return bucket_of("slot").between(F.lit(lo), F.lit(hi))

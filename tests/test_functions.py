@@ -2,7 +2,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from bidscope.functions.clock import DEFAULT_CLOCK
 from bidscope.functions.units import wei_to_eth
