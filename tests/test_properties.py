@@ -74,3 +74,72 @@ def test_exact_values_survive(spark):
     df = bids_df(spark, [bid(101, "0xaa", 10**20 + 1, "r1"), bid(101, "0xaa", 10**20, "r1")])
     rows = BB.best_per_relay(df, 101, 101).collect()
     assert rows[0]["highest_value"] == Decimal(10**20 + 1)
+
+
+FIELD_VALUES = {
+    "slot": ["101", 101, "102", "abc", "", None],
+    "builder_pubkey": ["0xaa", "", None],
+    "value": ["7", 7, "12345678901234567891", 12345678901234567891, "1.5", "-1", "x", "", "1" * 38, None],
+    "timestamp": ["1689423733", 1689423733, "soon", "", None],
+    "num_tx": ["120", 120, "12.5", "", None],
+    "gas_used": ["5", "1e6", None],
+}
+
+MISSING = object()
+
+
+def reference_reason(obj, requested):
+    """The acceptance rules, stated directly in Python (first failing rule)."""
+
+    def is_int(v):
+        if isinstance(v, bool):
+            return False
+        if isinstance(v, int):
+            return -(2**63) <= v < 2**63
+        if isinstance(v, str):
+            body = v[1:] if v.startswith("-") else v
+            return body.isdigit() and body.isascii() and -(2**63) <= int(v) < 2**63
+        return False
+
+    slot = obj.get("slot")
+    if slot is None or not is_int(slot) or int(slot) != requested:
+        return "slot_mismatch"
+    if not obj.get("builder_pubkey"):
+        return "missing_builder"
+    value = obj.get("value")
+    text = str(value) if isinstance(value, int) and not isinstance(value, bool) else value
+    if not isinstance(text, str) or not (1 <= len(text) <= 37 and text.isdigit() and text.isascii()):
+        return "bad_value"
+    if obj.get("timestamp") is None or not is_int(obj["timestamp"]):
+        return "bad_timestamp"
+    for name in ("gas_limit", "gas_used", "block_number", "num_tx", "timestamp_ms"):
+        if obj.get(name) is not None and not is_int(obj[name]):
+            return "bad_number"
+    return None
+
+
+OBJECT = st.fixed_dictionaries(
+    {k: st.sampled_from(v + [MISSING]) for k, v in FIELD_VALUES.items()}
+).map(lambda d: {k: v for k, v in d.items() if v is not MISSING})
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(objects=st.lists(OBJECT, min_size=1, max_size=12))
+def test_ingest_rules_match_reference(spark, objects):
+    import datetime as dt
+    import json
+
+    from bidscope.operators import ingest as I
+
+    def encode(o):
+        # Integers are written unquoted, as some relays send them; the rest is JSON text.
+        parts = [f'"{k}": ' + (str(v) if isinstance(v, int) else json.dumps(v)) for k, v in o.items()]
+        return "{" + ", ".join(parts) + "}"
+
+    body = "[" + ", ".join(encode(o) for o in objects) + "]"
+    fetched = dt.datetime(2023, 7, 15, tzinfo=dt.timezone.utc)
+    responses = spark.createDataFrame([(101, "r1", 200, body, fetched)], S.RESPONSES_SCHEMA)
+    parsed = I.bid_objects(responses)
+    got = {r["position"]: r["reason"] for r in parsed.select("position", "reason").collect()}
+    want = {i: reference_reason(o, 101) for i, o in enumerate(objects)}
+    assert got == want
