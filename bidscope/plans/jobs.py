@@ -41,19 +41,34 @@ def _tables(spark: SparkSession, warehouse: str) -> Tables:
 # ------------------------------------------------------------------ ingest
 
 
-def write_ingested(spark: SparkSession, responses: DataFrame, warehouse: str) -> None:
+def write_ingested(
+    spark: SparkSession,
+    responses: DataFrame,
+    warehouse: str,
+    stage: str | None = None,
+    tag: str | None = None,
+) -> None:
     """Parse ``responses`` once and write its three outputs.
 
     Accepted bids are appended to ``builder_bids`` (created if absent),
     refused objects to ``rejected_bids`` and unusable responses to
     ``failed_requests``. The parsed objects are persisted for the two writes
     that need them; a lost executor's blocks are recomputed from the input.
+    With a ``stage`` folder and ``tag`` (a micro-batch), each output is
+    appended at most once (:func:`bidscope.sources.sinks.append_once`).
     """
     objects = I.bid_objects(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    outputs = [
+        (I.accepted_bids(objects), S.BUILDER_BIDS),
+        (I.rejected_bids(objects), S.REJECTED),
+        (I.failed_requests(responses), S.FAILED),
+    ]
     try:
-        sinks.append(I.accepted_bids(objects), warehouse, S.BUILDER_BIDS)
-        sinks.append(I.rejected_bids(objects), warehouse, S.REJECTED)
-        sinks.append(I.failed_requests(responses), warehouse, S.FAILED)
+        for df, name in outputs:
+            if stage is None:
+                sinks.append(df, warehouse, name)
+            else:
+                sinks.append_once(spark, df, warehouse, name, f"{stage}/{name}", tag)
     finally:
         objects.unpersist()
 

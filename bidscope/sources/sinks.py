@@ -93,3 +93,78 @@ def staged_replace_buckets(
 def slot_buckets_between(first_slot: int, last_slot: int):
     """Bucket numbers covering an inclusive slot range."""
     return first_slot // SLOTS_PER_BUCKET, last_slot // SLOTS_PER_BUCKET
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _write_lines(fs, jvm, path: str, lines: list[str]) -> None:
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(path), True)
+    try:
+        out.write(bytearray("\n".join(lines).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_lines(fs, jvm, path: str) -> list[str] | None:
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            if line:
+                lines.append(line)
+            line = reader.readLine()
+        return lines
+    finally:
+        stream.close()
+
+
+def append_once(spark: SparkSession, df: DataFrame, root: str, name: str, stage: str, tag: str) -> list[str]:
+    """Append ``df`` to table ``name`` at most once for a given ``stage`` folder.
+
+    The rows are written to ``stage`` first; a stage that already finished
+    (has ``_SUCCESS``) is reused as it is. The list of target files (the
+    staged files' names prefixed with ``tag``) is recorded in the stage, then
+    each staged file is moved into the table; a target that already exists is
+    skipped. Calling this again for the same stage (a re-run of the same
+    micro-batch) therefore adds nothing twice. Returns the target files.
+    """
+    jvm, stage_path, fs = _fs(spark, stage)
+    manifest = f"{stage}/_published"
+    targets = _read_lines(fs, jvm, manifest)
+    if targets is None:
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{stage}/_SUCCESS")):
+            writer = _prepared(df, name).write.mode("overwrite")
+            if name in BUCKETED:
+                writer = writer.partitionBy(BUCKET)
+            writer.parquet(stage)
+        target_root = table_path(root, name)
+        base_len = len(stage_path.toUri().getPath().rstrip("/")) + 1
+        pairs = []
+        files = fs.listFiles(stage_path, True)
+        while files.hasNext():
+            src = files.next().getPath()
+            if src.getName().startswith(("_", ".")):
+                continue
+            parent, _, base = src.toUri().getPath()[base_len:].rpartition("/")
+            folder = f"{target_root}/{parent}" if parent else target_root
+            pairs.append((src.toString(), f"{folder}/{tag}-{base}"))
+        _write_lines(fs, jvm, manifest, [f"{a}\t{b}" for a, b in pairs])
+        targets = [f"{a}\t{b}" for a, b in pairs]
+    out = []
+    for line in targets:
+        src, dst = line.split("\t")
+        src_path, dst_path = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+        if not fs.exists(dst_path) and fs.exists(src_path):
+            fs.mkdirs(dst_path.getParent())
+            fs.rename(src_path, dst_path)
+        out.append(dst)
+    return sorted(out)

@@ -39,7 +39,8 @@ def stream_ingest(
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, checkpoint, batch_id):
             return
-        write_ingested(spark, batch, warehouse)
+        stage = f"{checkpoint.rstrip('/')}/staged/{batch_id}"
+        write_ingested(spark, batch, warehouse, stage, f"b{batch_id}")
         mark_batch(spark, checkpoint, batch_id)
 
     writer = responses.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -72,7 +73,6 @@ def stream_collect(
     """
     from bidscope.sources import sinks
     from bidscope.sources.relay_source import RelayBidsSource
-    from bidscope.sources.tables import Tables
 
     use_utc(spark)
     if source_format == RelayBidsSource.name():
@@ -87,13 +87,15 @@ def stream_collect(
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, checkpoint, batch_id):
             return
-        t = Tables(spark, warehouse)
-        before = t.files(S.RELAY_RESPONSES)
-        sinks.append(batch, warehouse, S.RELAY_RESPONSES)
-        stored = sorted(t.files(S.RELAY_RESPONSES) - before)
+        stage = f"{checkpoint.rstrip('/')}/staged/{batch_id}"
+        tag = f"b{batch_id}"
+        stored = sinks.append_once(
+            spark, batch, warehouse, S.RELAY_RESPONSES, f"{stage}/{S.RELAY_RESPONSES}", tag
+        )
         if stored:
             # Parse the answers as stored: a recomputed batch would fetch again.
-            write_ingested(spark, spark.read.schema(S.RESPONSES_SCHEMA).parquet(*stored), warehouse)
+            answers = spark.read.schema(S.RESPONSES_SCHEMA).parquet(*stored)
+            write_ingested(spark, answers, warehouse, stage, tag)
         mark_batch(spark, checkpoint, batch_id)
 
     writer = answers.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

@@ -47,3 +47,16 @@ def test_written_files_are_sorted_by_slot(spark):
     for path in Tables(spark, wh).files(S.BUILDER_BIDS):
         slots = [r["slot"] for r in spark.read.parquet(path).collect()]
         assert slots == sorted(slots)
+
+
+def test_append_once_publishes_a_stage_once(spark):
+    import tempfile
+
+    wh = new_warehouse(spark, {S.BUILDER_BIDS: bids_df(spark, [bid(1, "A", 1, "r1")])})
+    stage = tempfile.mkdtemp(prefix="bidscope-stage-") + "/bids"
+    batch = bids_df(spark, [bid(2, "B", 2, "r1"), bid(7300, "C", 3, "r2")])
+    first = sinks.append_once(spark, batch, wh, S.BUILDER_BIDS, stage, "b7")
+    again = sinks.append_once(spark, batch, wh, S.BUILDER_BIDS, stage, "b7")
+    assert first == again and len(first) >= 2
+    assert Tables(spark, wh).bids().count() == 3
+    assert spark.read.parquet(*first).count() == 2
