@@ -6,6 +6,8 @@ A warehouse folder holds the stored tables as ``<warehouse>/<name>.parquet``
 Write safety:
 
 * Appends use Spark's file commit protocol, so a failed run adds nothing.
+  Ingest stages its outputs and publishes them under names tagged by the set
+  of files it ingests, so a rerun after a crash publishes nothing twice.
 * Progress is derived from the data: the best-bid cursor is the largest slot
   stored in ``best_bids`` and the ingest log lists the response files already
   ingested. Both advance only after the rows they describe are committed, so
@@ -19,6 +21,8 @@ row work runs in Spark.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,11 +102,14 @@ def ingest_relay_responses(
     if not files:
         return spark.createDataFrame([], S.BIDS_SCHEMA)
     responses = spark.read.schema(S.RESPONSES_SCHEMA).parquet(*files)
-    before = _files_of(t, S.BUILDER_BIDS)
-    write_ingested(spark, responses, warehouse)
+    # A run is named by the files it ingests: a rerun after a crash that
+    # came before the log write finds the same stage and publishes nothing twice.
+    run = hashlib.sha256("\n".join(files).encode("utf-8")).hexdigest()[:16]
+    stage = f"{warehouse.rstrip('/')}/_staging/ingest-{run}"
+    write_ingested(spark, responses, warehouse, stage, f"i{run}")
     log = spark.createDataFrame([(f,) for f in files], S.INGEST_LOG_SCHEMA)
     sinks.append(log, warehouse, S.INGEST_LOG)
-    added = sorted(_files_of(t, S.BUILDER_BIDS) - before)
+    added = sinks.published(spark, f"{stage}/{S.BUILDER_BIDS}")
     if not added:
         return spark.createDataFrame([], S.BIDS_SCHEMA)
     base = t.path(S.BUILDER_BIDS)
@@ -110,10 +117,6 @@ def ingest_relay_responses(
     return sinks.conform(appended, S.BUILDER_BIDS)
 
 
-def _files_of(t: Tables, name: str) -> set[str]:
-    return t.files(name)
-
-
 def append_bids(spark: SparkSession, warehouse: str, source: str | None = None) -> DataFrame:
     """Ingest new responses into ``builder_bids`` and return the whole table.
 

@@ -168,3 +168,10 @@ def append_once(spark: SparkSession, df: DataFrame, root: str, name: str, stage:
             fs.rename(src_path, dst_path)
         out.append(dst)
     return sorted(out)
+
+
+def published(spark: SparkSession, stage: str) -> list[str]:
+    """Target files recorded by :func:`append_once` for ``stage`` (empty if none)."""
+    jvm, _, fs = _fs(spark, stage)
+    lines = _read_lines(fs, jvm, f"{stage}/_published") or []
+    return sorted(line.split("\t")[1] for line in lines)

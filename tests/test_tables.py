@@ -60,3 +60,19 @@ def test_append_once_publishes_a_stage_once(spark):
     assert first == again and len(first) >= 2
     assert Tables(spark, wh).bids().count() == 3
     assert spark.read.parquet(*first).count() == 2
+
+
+def test_ingest_rerun_after_lost_log_adds_nothing(spark, data_dir):
+    from .helpers import copy_tables
+
+    wh = copy_tables(spark, f"{data_dir}/sf0.001", [S.RELAY_RESPONSES])
+    first = jobs.ingest_relay_responses(spark, wh).count()
+    n = Tables(spark, wh).bids().count()
+    assert first == n > 0
+    # Simulate a crash after the data commit but before the ingest log was written.
+    log = Tables(spark, wh).path(S.INGEST_LOG)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(log)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    jobs.ingest_relay_responses(spark, wh)
+    assert Tables(spark, wh).bids().count() == n
