@@ -232,7 +232,10 @@ def replay_best_bids(
     fresh = BB.process_range(
         spark, t.bids(first_slot=first_slot, last_slot=last_slot), t.registry(), rng
     )
-    if _bucketed(spark, warehouse, S.BEST_BIDS):
+    # With registered builders every slot of the range gets rows, so every
+    # touched bucket is rewritten; without any, fall back to a whole rewrite.
+    has_registry = t.registry().limit(1).count() > 0
+    if has_registry and _bucketed(spark, warehouse, S.BEST_BIDS):
         lo, hi = sinks.slot_buckets_between(first_slot, last_slot)
         lo_slot = lo * sinks.SLOTS_PER_BUCKET
         hi_slot = (hi + 1) * sinks.SLOTS_PER_BUCKET - 1

@@ -133,3 +133,12 @@ def test_series_newest_first(spark):
     jobs.process_best_bids(spark, wh, after_slot=100)
     rows = reports.builder_series(spark, wh, "A", newest_first=True).collect()
     assert [r["slot"] for r in rows] == [103, 102, 101]
+
+
+def test_replay_without_registry_or_bids_clears_the_range(spark):
+    stored = spark.createDataFrame(
+        [(101, "X", Decimal(5), "r1"), (150, "X", Decimal(6), "r1")], S.BEST_BIDS_SCHEMA
+    )
+    wh = new_warehouse(spark, {S.BUILDER_BIDS: bids_df(spark, [bid(1, None, 1, "r1")]), S.BEST_BIDS: stored})
+    out = best_rows(jobs.replay_best_bids(spark, wh, 100, 120))
+    assert out == [(150, "X", 6, "r1")]
