@@ -223,9 +223,9 @@ def replay_best_bids(
     if not t.exists(S.BEST_BIDS):
         return t.best_bids()
     if first_slot is None or last_slot is None:
-        row = t.best_bids().agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).first()
-        first_slot = row["lo"] if first_slot is None else first_slot
-        last_slot = row["hi"] if last_slot is None else last_slot
+        lo, hi = t.slot_bounds(S.BEST_BIDS)
+        first_slot = lo if first_slot is None else first_slot
+        last_slot = hi if last_slot is None else last_slot
     if first_slot is None or last_slot is None or last_slot < first_slot:
         return t.best_bids()
     rng = BB.SlotRange(first_slot - 1, last_slot)
