@@ -46,3 +46,18 @@ def test_hot_paths_stay_in_the_jvm(spark, data_dir):
 def test_builder_key_is_pushed_down(spark, data_dir):
     plan = plan_of(reports.builder_series(spark, root01(data_dir), "0xabc"))
     assert "EqualTo(builder_pubkey,0xabc)" in plan
+
+
+def test_bucketed_range_read_prunes_partitions(spark):
+    from bidscope import schemas as S
+    from bidscope.sources.tables import Tables
+
+    from .helpers import bid, bids_df, new_warehouse
+
+    rows = [bid(s, "A", 1, "r1") for s in (10, 7300, 14500)]
+    wh = new_warehouse(spark, {S.BUILDER_BIDS: bids_df(spark, rows)})
+    df = Tables(spark, wh).bids(first_slot=7200, last_slot=7400)
+    plan = plan_of(df)
+    assert "PartitionFilters: [isnotnull(slot_bucket" in plan and "(slot_bucket#" in plan
+    assert "GreaterThanOrEqual(slot,7200)" in plan
+    assert df.count() == 1
