@@ -351,3 +351,43 @@ def bid_arrival_profile(bids: DataFrame, clock: SlotClock = DEFAULT_CLOCK) -> Da
         "last_offset_ms",
         "share_after_start",
     )
+
+
+def relay_propagation(bids: DataFrame) -> DataFrame:
+    """Per relay: how much later than the first relay it received shared blocks.
+
+    Only blocks that reached at least two relays count. Each relay's arrival
+    time of a block is its earliest ``timestamp_ms`` for that block; the
+    delay is that minus the earliest arrival over all relays. Arrival times
+    are aggregated per (block, relay) first and the block minimum is joined
+    back, so no step holds all copies of a block. ``n_first`` counts blocks
+    the relay received first (ties count for every relay tied).
+    """
+    arrivals = (
+        bids.where(F.col("block_hash").isNotNull() & F.col("timestamp_ms").isNotNull())
+        .groupBy("block_hash", "url")
+        .agg(F.min("timestamp_ms").alias("arrived_ms"))
+    )
+    blocks = (
+        arrivals.groupBy("block_hash")
+        .agg(F.min("arrived_ms").alias("first_ms"), F.count(F.lit(1)).alias("n_relays"))
+        .where(F.col("n_relays") >= 2)
+    )
+    delays = arrivals.join(blocks, "block_hash").withColumn(
+        "delay_ms", F.col("arrived_ms") - F.col("first_ms")
+    )
+    agg = delays.groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_blocks"),
+        F.count(F.when(F.col("delay_ms") == 0, F.lit(1))).alias("n_first"),
+        F.percentile_approx("delay_ms", [0.5, 0.9], 1000).alias("q"),
+        F.max("delay_ms").alias("max_delay_ms"),
+    )
+    return agg.select(
+        "url",
+        "n_blocks",
+        "n_first",
+        (F.col("n_first").cast("double") / F.col("n_blocks").cast("double")).alias("share_first"),
+        F.col("q")[0].alias("p50_delay_ms"),
+        F.col("q")[1].alias("p90_delay_ms"),
+        "max_delay_ms",
+    )

@@ -572,3 +572,10 @@ def bid_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     from bidscope.operators import bid_stats as B
 
     return B.bid_arrival_profile(_tables(spark, root).bids())
+
+
+def relay_propagation(spark: SparkSession, root: str) -> DataFrame:
+    """Per relay: delay behind the first relay for blocks that reached several relays."""
+    from bidscope.operators import bid_stats as B
+
+    return B.relay_propagation(_tables(spark, root).bids())

@@ -83,3 +83,31 @@ def test_arrival_profile_against_brute_force(spark, data_dir):
             below = sum(v < est for v in vals)
             at_most = sum(v <= est for v in vals)
             assert below - 0.01 * n - 1 <= q * n <= at_most + 0.01 * n + 1
+
+
+def test_relay_propagation_against_brute_force(spark, data_dir):
+    root = root01(data_dir)
+    got = {r["url"]: r for r in reports.relay_propagation(spark, root).collect()}
+    rows = duck(root).execute(
+        """SELECT block_hash, url, min(timestamp_ms) FROM builder_bids
+           WHERE block_hash IS NOT NULL AND timestamp_ms IS NOT NULL GROUP BY 1, 2"""
+    ).fetchall()
+    per_block = {}
+    for block, url, ts in rows:
+        per_block.setdefault(block, {})[url] = ts
+    delays = {}
+    for arrivals in per_block.values():
+        if len(arrivals) < 2:
+            continue
+        first = min(arrivals.values())
+        for url, ts in arrivals.items():
+            delays.setdefault(url, []).append(ts - first)
+    assert set(got) == set(delays)
+    for url, vals in delays.items():
+        vals.sort()
+        row, n = got[url], len(vals)
+        assert row["n_blocks"] == n and row["n_first"] == sum(v == 0 for v in vals)
+        assert row["max_delay_ms"] == vals[-1]
+        for q, col in [(0.5, "p50_delay_ms"), (0.9, "p90_delay_ms")]:
+            est = row[col]
+            assert sum(v < est for v in vals) - 0.01 * n - 1 <= q * n <= sum(v <= est for v in vals) + 0.01 * n + 1
