@@ -83,7 +83,10 @@ def scan_relays(
 ) -> DataFrame:
     """Fetch every request of a ``(slot, url, request_url)`` grid; relay_responses rows."""
     fn = fetch or http_fetch
+    # An explicit count: request rows are tiny, and a byte-sized coalesce would
+    # put many relays' fetches into one task.
+    parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = requests.repartition(
-        "url", F.floor(F.col("slot") / F.lit(slots_per_task))
+        parts, "url", F.floor(F.col("slot") / F.lit(slots_per_task))
     ).sortWithinPartitions("url", "slot")
     return tasks.mapInPandas(_fetch_partition(fn), RESPONSES_SCHEMA)
