@@ -143,3 +143,26 @@ def test_ingest_rules_match_reference(spark, objects):
     got = {r["position"]: r["reason"] for r in parsed.select("position", "reason").collect()}
     want = {i: reference_reason(o, 101) for i, o in enumerate(objects)}
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    slots=st.lists(st.integers(0, 40), min_size=1, max_size=30, unique=True),
+    width=st.integers(1, 6),
+    chunk=st.integers(1, 9),
+)
+def test_rolling_stats_match_brute_force(spark, slots, width, chunk):
+    from bidscope.operators.series import rolling_stats
+
+    values = {s: (s * 7919) % 13 * 10**17 for s in slots}
+    series = spark.createDataFrame(
+        [("A", s, Decimal(v)) for s, v in values.items()], "builder_pubkey string, slot long, max_wei decimal(38,0)"
+    )
+    got = {r["slot"]: r for r in rolling_stats(series, width, chunk=chunk).collect()}
+    assert set(got) == set(slots)
+    for s in slots:
+        frame = [values[t] for t in slots if s - width + 1 <= t <= s]
+        row = got[s]
+        assert row["n_in_frame"] == len(frame)
+        assert row["roll_max_eth"] == Decimal(max(frame)) / Decimal(10**18)
+        assert abs(row["roll_avg_eth"] - sum(frame) / len(frame) / 1e18) < 1e-12
