@@ -61,3 +61,33 @@ def test_winner_against_top_bid(spark):
     assert got[1]["top_value"] == Decimal(10) and got[1]["top_builders"] == 2
     assert got[1]["winner_is_top"] is False and got[1]["shortfall"] == Decimal(2)
     assert got[3]["top_value"] is None and got[3]["winner_is_top"] is None and got[3]["shortfall"] is None
+
+
+def test_winner_timing_and_vanilla_slots(spark):
+    from bidscope import schemas as S
+
+    start = (1689423733 + (6884810 - 6884807) * 12) * 1000
+    bids = bids_df(
+        spark,
+        [
+            bid(6884810, "0xa", 5, "r1", ts_ms=start - 500, block="win"),
+            bid(6884810, "0xa", 5, "r2", ts_ms=start - 200, block="win"),
+            bid(6884810, "0xb", 6, "r1", ts_ms=start - 100, block="other"),
+            bid(6884810, "0xb", 7, "r1", ts_ms=start + 900, block="late"),
+            bid(6884810, "0xb", 7, "r1", ts_ms=start + 900, block="late"),
+            bid(6884810, "0xc", 1, "r1", ts_ms=None, block="nots"),
+            bid(6884812, "0xa", 2, "r1", ts_ms=start + 24000, block="z"),
+        ],
+    )
+    delivered = spark.createDataFrame(
+        [
+            (6884810, "0xp", "win", "0xa", "0xq", "0xf", 1, 1, Decimal(5), 1, 1, "r1"),
+            (6884810, "0xp", "win", "0xa", "0xq", "0xf", 1, 1, Decimal(5), 1, 1, "r2"),
+            (6884813, "0xp", "ghost", "0xd", "0xq", "0xf", 1, 1, Decimal(5), 1, 1, "r2"),
+        ],
+        S.DELIVERED_SCHEMA,
+    )
+    timing = {r["slot"]: (r["first_seen_ms"], r["later_bids"]) for r in A.winner_timing(delivered, bids).collect()}
+    assert timing == {6884810: (-500, 4), 6884813: (None, 0)}
+    vanilla = sorted(tuple(r) for r in A.vanilla_slots(spark, delivered, bids, 6884810, 6884813).collect())
+    assert vanilla == [(6884811, 0, 0), (6884812, 1, 1)]
