@@ -166,3 +166,22 @@ def test_rolling_stats_match_brute_force(spark, slots, width, chunk):
         assert row["n_in_frame"] == len(frame)
         assert row["roll_max_eth"] == Decimal(max(frame)) / Decimal(10**18)
         assert abs(row["roll_avg_eth"] - sum(frame) / len(frame) / 1e18) < 1e-12
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    series=st.dictionaries(st.sampled_from(["A", "B"]), st.lists(st.integers(0, 300), max_size=60, unique=True)),
+    chunk=st.integers(1, 50),
+)
+def test_downsample_matches_brute_force(spark, series, chunk):
+    from bidscope.operators.series import downsample
+
+    rows = [(k, s, Decimal(s)) for k, slots in series.items() for s in slots]
+    df = spark.createDataFrame(rows, "builder_pubkey string, slot long, max_bid_eth decimal(38,18)")
+    got = sorted((r["builder_pubkey"], r["slot"], r["position"]) for r in downsample(df, 10, chunk=chunk).collect())
+    want = []
+    for key, slots in series.items():
+        ordered = sorted(slots)
+        step = max(1, len(ordered) // 10)
+        want += [(key, s, i + 1) for i, s in enumerate(ordered) if i % step == 0]
+    assert got == sorted(want)
