@@ -150,8 +150,13 @@ def slot_grid(
     key_cols = list(keys.columns)
     if last_slot < first_slot:
         return keys.select(F.lit(None).cast("long").alias("slot"), *key_cols).where(F.lit(False))
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     lo, hi = first_slot, last_slot
+    if partitions is None:
+        # Spread enough tasks for the range: a short range (a micro-batch)
+        # needs few, a long one gets the full shuffle parallelism.
+        n_cells = hi // cell_slots - lo // cell_slots + 1
+        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * n_cells)
+    parts = partitions
     cells = keys.select(
         *key_cols,
         F.explode(F.sequence(F.lit(lo // cell_slots), F.lit(hi // cell_slots))).alias("cell"),
