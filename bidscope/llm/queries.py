@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from bidscope.llm.bpe import encode_documents
 from bidscope.llm.exact_dedup import exact_duplicates
+from bidscope.llm.jaccard_join import jaccard_groups
 from bidscope.llm.language import LanguageModel, identify_languages, train_language_model
 from bidscope.llm.mixing import mix_sources
+from bidscope.llm.repeated_passages import repeated_passages
 from bidscope.llm.secret_scan import scan_secrets
 from bidscope.llm.sharding import shard_documents
+from bidscope.llm.vector_dedup import similar_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +82,20 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encode_documents(_table(spark, sf_dir, "documents"), default_tokenizer()).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_groups(_table(spark, sf_dir, "documents"), n=3, percent=90).select(
+        "doc_id", "n_shingles", "component_id", "kept"
+    )
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return similar_vectors(_table(spark, sf_dir, "embeddings"), cosine=0.95)
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of fifty words or more that several documents share."""
+    return repeated_passages(_table(spark, sf_dir, "documents"), least_words=50)

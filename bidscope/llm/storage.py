@@ -26,15 +26,26 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def written(df: DataFrame, label: str) -> Iterator[DataFrame]:
-    """A wide table as compressed Parquet in the shared folder, removed when the block ends."""
+def _write(df: DataFrame, label: str) -> tuple[str, DataFrame]:
     spark = df.sparkSession
     _ensure_shared_dir(spark)
     folder = scratch_path(spark, label)
     df.write.parquet(folder)
+    return folder, spark.read.schema(df.schema).parquet(folder)
+
+
+def keep_table(df: DataFrame, label: str) -> DataFrame:
+    """A wide table as compressed Parquet in the shared folder, where it stays."""
+    return _write(df, label)[1]
+
+
+@contextmanager
+def written(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A wide table as compressed Parquet in the shared folder, removed when the block ends."""
+    folder, table = _write(df, label)
     try:
-        yield spark.read.schema(df.schema).parquet(folder)
+        yield table
     finally:
+        spark = df.sparkSession
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
