@@ -45,8 +45,10 @@ REJECT_REASONS = [SLOT_MISMATCH, MISSING_BUILDER, BAD_VALUE, BAD_TIMESTAMP, BAD_
 # Optional integer fields: null when absent, rejected when present but not an integer.
 OPTIONAL_INTEGERS = ["gas_limit", "gas_used", "block_number", "num_tx", "timestamp_ms"]
 
-_INTEGER = r"^-?[0-9]+$"
-_WEI = r"^[0-9]{1,37}$"
+_INTEGER = r"^-?[0-9]+\z"
+_WEI = r"^[0-9]{1,37}\z"
+# Epoch seconds of the years 1 to 9999, which a timestamp column can hold.
+_SECONDS = (-62135596800, 253402300799)
 
 
 def entry_count(body: Column | str = "body") -> Column:
@@ -115,7 +117,7 @@ def reject_reason(requested_slot: Column | str, obj: str = "obj") -> Column:
     slot_ok = _is_integer(f("slot")) & (f("slot").try_cast("long") == req)
     builder_ok = f("builder_pubkey").isNotNull() & (F.length(f("builder_pubkey")) > 0)
     value_ok = f("value").isNotNull() & f("value").rlike(_WEI)
-    ts_ok = f("timestamp").isNotNull() & _is_integer(f("timestamp"))
+    ts_ok = _is_integer(f("timestamp")) & f("timestamp").try_cast("long").between(*_SECONDS)
     numbers_ok = F.lit(True)
     for name in OPTIONAL_INTEGERS:
         numbers_ok = numbers_ok & (f(name).isNull() | _is_integer(f(name)))

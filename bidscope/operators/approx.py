@@ -7,7 +7,7 @@ group costs a fixed-size sketch per task instead of its raw values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.units import wei_to_double
@@ -65,8 +65,8 @@ def heavy_builders(bids: DataFrame, threshold: float = 0.01) -> DataFrame:
         .groupBy("builder_pubkey")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # One row per builder key: the grand total is a single-task sum of that table.
-    shares = counts.withColumn(
-        "share", F.col("n").cast("double") / F.sum("n").over(Window.partitionBy()).cast("double")
+    total = counts.agg(F.sum("n").alias("total"))  # one row
+    shares = counts.join(F.broadcast(total)).withColumn(
+        "share", F.col("n").cast("double") / F.col("total").cast("double")
     )
     return shares.where(F.col("share") >= F.lit(threshold)).select("builder_pubkey", "share")

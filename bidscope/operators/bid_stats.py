@@ -189,8 +189,9 @@ def proposer_relay_usage(bids: DataFrame) -> DataFrame:
 def relay_slot_best(bids: DataFrame) -> DataFrame:
     """Per (slot, relay): the top value, who bid it (ties: smallest key), builders seen.
 
-    The winner is the minimum of ``struct(-value, builder)``, one aggregate
-    with a partial step: the largest value first, then the smallest key.
+    Bids are first reduced to each builder's best value, which hashes. The winner
+    is the minimum of ``struct(-value, builder)`` in that small table: the largest
+    value first, then the smallest key.
     """
     agg = (
         bids.where(
@@ -198,12 +199,14 @@ def relay_slot_best(bids: DataFrame) -> DataFrame:
             & F.col("builder_pubkey").isNotNull()
             & F.col("value").isNotNull()
         )
+        .groupBy("slot", "url", "builder_pubkey")
+        .agg(F.max("value").alias("value"))
         .groupBy("slot", "url")
         .agg(
             F.min(F.struct((-F.col("value")).alias("neg"), F.col("builder_pubkey").alias("b"))).alias(
                 "top"
             ),
-            F.countDistinct("builder_pubkey").alias("n_builders"),
+            F.count("*").alias("n_builders"),
         )
     )
     top_value = (-F.col("top.neg")).cast("decimal(38,0)")

@@ -68,6 +68,10 @@ def write_ingested(
         (I.failed_requests(responses), S.FAILED),
     ]
     try:
+        if stage is not None:
+            # All outputs are complete before any of them is published.
+            for df, name in outputs:
+                sinks.stage_rows(spark, df, name, f"{stage}/{name}")
         for df, name in outputs:
             if stage is None:
                 sinks.append(df, warehouse, name)
@@ -91,30 +95,54 @@ def ingest_relay_responses(
     """Collection job: ingest the response files not ingested before.
 
     ``source`` is the folder of stored relay responses (default: the
-    warehouse's ``relay_responses``). Responses are read with their fixed
-    schema, parsed, and written by :func:`write_ingested`; the ingested
-    file names are logged only after those writes commit, so a rerun takes
-    only files that arrived since. Returns the accepted bids of this run.
+    warehouse's ``relay_responses``). Each run records the files it takes
+    before it publishes anything and logs them when it has. A run that broke off
+    in between is finished first, with exactly its files, so that no response is
+    stored twice. Returns the accepted bids added by this call.
     """
     t = _tables(spark, warehouse)
     src = source or t.path(S.RELAY_RESPONSES)
-    files = _new_response_files(t, src)
-    if not files:
+    unfinished = _unfinished_runs(t)
+    taken = {f for files in unfinished for f in files}
+    new = [f for f in _new_response_files(t, src) if f not in taken]
+    if new:
+        sinks.append(_paths(spark, new).coalesce(1), warehouse, S.INGEST_RUNS)
+        unfinished.append(new)
+    added = [f for files in unfinished for f in _ingest_files(t, warehouse, files)]
+    if not added:
         return spark.createDataFrame([], S.BIDS_SCHEMA)
+    appended = spark.read.option("basePath", t.path(S.BUILDER_BIDS)).parquet(*added)
+    return sinks.conform(appended, S.BUILDER_BIDS)
+
+
+def _paths(spark: SparkSession, files: list[str]) -> DataFrame:
+    return spark.createDataFrame([(f,) for f in files], S.INGEST_LOG_SCHEMA)
+
+
+def _unfinished_runs(t: Tables) -> list[list[str]]:
+    """The files of each recorded run that has not logged them yet; one file of the table records one run."""
+    if not t.exists(S.INGEST_RUNS):
+        return []
+    recorded = t.spark.read.schema(S.INGEST_LOG_SCHEMA).parquet(t.path(S.INGEST_RUNS))
+    recorded = recorded.select("path", F.input_file_name().alias("run"))
+    if t.exists(S.INGEST_LOG):
+        recorded = recorded.join(t.read(S.INGEST_LOG), "path", "left_anti")
+    runs: dict[str, list[str]] = {}
+    for row in recorded.collect():
+        runs.setdefault(row["run"], []).append(row["path"])
+    return [sorted(files) for _, files in sorted(runs.items())]
+
+
+def _ingest_files(t: Tables, warehouse: str, files: list[str]) -> list[str]:
+    """Ingest one recorded run and log it; returns the files added to ``builder_bids``."""
+    spark = t.spark
     responses = spark.read.schema(S.RESPONSES_SCHEMA).parquet(*files)
-    # A run is named by the files it ingests: a rerun after a crash that
-    # came before the log write finds the same stage and publishes nothing twice.
+    # A run is named by its files, so finishing it finds what is already staged and published.
     run = hashlib.sha256("\n".join(files).encode("utf-8")).hexdigest()[:16]
     stage = f"{warehouse.rstrip('/')}/_staging/ingest-{run}"
     write_ingested(spark, responses, warehouse, stage, f"i{run}")
-    log = spark.createDataFrame([(f,) for f in files], S.INGEST_LOG_SCHEMA)
-    sinks.append(log, warehouse, S.INGEST_LOG)
-    added = sinks.published(spark, f"{stage}/{S.BUILDER_BIDS}")
-    if not added:
-        return spark.createDataFrame([], S.BIDS_SCHEMA)
-    base = t.path(S.BUILDER_BIDS)
-    appended = spark.read.option("basePath", base).parquet(*added)
-    return sinks.conform(appended, S.BUILDER_BIDS)
+    sinks.append(_paths(spark, files).coalesce(1), warehouse, S.INGEST_LOG)
+    return sinks.published(spark, f"{stage}/{S.BUILDER_BIDS}")
 
 
 def append_bids(spark: SparkSession, warehouse: str, source: str | None = None) -> DataFrame:
@@ -124,7 +152,8 @@ def append_bids(spark: SparkSession, warehouse: str, source: str | None = None)
     ingested bid is added, repeats included.
     """
     ingest_relay_responses(spark, warehouse, source)
-    return _tables(spark, warehouse).bids()
+    t = _tables(spark, warehouse)
+    return t.bids() if t.exists(S.BUILDER_BIDS) else spark.createDataFrame([], S.BIDS_SCHEMA)
 
 
 # ---------------------------------------------------------------- registry
@@ -137,11 +166,11 @@ def refresh_registry(spark: SparkSession, warehouse: str) -> DataFrame:
     existing entries stay and a second run adds nothing. Only bid files not
     scanned by an earlier refresh are read (raw bids are append-only); the
     scanned files are logged after the registry write commits, so a failed
-    run rescans them.
+    run rescans them. Without a registry the log says nothing and all are read.
     """
     t = _tables(spark, warehouse)
     files = t.files(S.BUILDER_BIDS)
-    if t.exists(S.REGISTRY_LOG):
+    if t.exists(S.REGISTRY) and t.exists(S.REGISTRY_LOG):
         files -= {r["path"] for r in t.read(S.REGISTRY_LOG).collect()}
     if not files:
         if not t.exists(S.REGISTRY):

@@ -98,6 +98,7 @@ REJECTED = "rejected_bids"
 FAILED = "failed_requests"
 DISTINCT_BIDS = "distinct_bids"
 INGEST_LOG = "ingested_files"
+INGEST_RUNS = "ingest_runs"
 REGISTRY_LOG = "registry_scanned_files"
 UNIQUE_BIDS = "unique_bids"
 PENDING_BEST = "pending_best"
@@ -137,6 +138,7 @@ SCHEMAS = {
     FAILED: FAILED_SCHEMA,
     DISTINCT_BIDS: DISTINCT_BIDS_SCHEMA,
     INGEST_LOG: INGEST_LOG_SCHEMA,
+    INGEST_RUNS: INGEST_LOG_SCHEMA,
     REGISTRY_LOG: INGEST_LOG_SCHEMA,
     UNIQUE_BIDS: BIDS_SCHEMA,
     PENDING_BEST: BEST_BIDS_SCHEMA,

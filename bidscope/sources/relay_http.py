@@ -15,6 +15,7 @@ from files instead of the network.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -29,6 +30,8 @@ from bidscope.schemas import RESPONSES_SCHEMA
 # Slots per fetch task for one relay.
 SLOTS_PER_TASK = 64
 TIMEOUT_SECONDS = 10.0
+# Answers can be a megabyte each; a task holds so many before it passes them on.
+ANSWERS_HELD = 32
 
 Fetch = Callable[[str], tuple[int | None, str | None]]
 
@@ -48,15 +51,18 @@ def http_fetch(request_url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[int
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
-        body = err.read().decode("utf-8", errors="replace") if err.fp else None
-        return err.code, body
-    except (urllib.error.URLError, OSError, ValueError):
+        try:
+            return err.code, err.read().decode("utf-8", errors="replace") if err.fp else None
+        except (http.client.HTTPException, OSError):
+            return err.code, None
+    except (http.client.HTTPException, OSError, ValueError):
         return None, None
 
 
 def _fetch_partition(fetch: Fetch) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        parts = (b.iloc[i : i + ANSWERS_HELD] for b in batches for i in range(0, len(b), ANSWERS_HELD))
+        for batch in parts:
             rows = []
             for slot, url, request_url in batch[["slot", "url", "request_url"]].itertuples(
                 index=False

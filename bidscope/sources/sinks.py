@@ -15,6 +15,7 @@ staging copy is made by the same call and removed after the overwrite.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidscope import schemas as S
 from bidscope.session import scratch_path
@@ -28,9 +29,10 @@ def _prepared(df: DataFrame, name: str) -> DataFrame:
     out = conform(df, name)
     if name in BUCKETED:
         out = out.withColumn(BUCKET, bucket_of("slot"))
-        # One sorted run per bucket and task: slot-ordered row groups let the
-        # Parquet reader skip by slot statistics inside a bucket.
-        out = out.sortWithinPartitions(BUCKET, "slot")
+        # Gathered by bucket, the number of files follows the data and not tasks
+        # times buckets; adaptive execution splits large buckets over several tasks.
+        # Slot-ordered row groups let the Parquet reader skip inside a bucket.
+        out = out.hint("rebalance", F.col(BUCKET)).sortWithinPartitions(BUCKET, "slot")
     return out
 
 
@@ -127,6 +129,17 @@ def _read_lines(fs, jvm, path: str) -> list[str] | None:
         stream.close()
 
 
+def stage_rows(spark: SparkSession, df: DataFrame, name: str, stage: str) -> None:
+    """Write ``df`` as files of table ``name`` to ``stage``, unless an earlier run has finished that."""
+    jvm, _, fs = _fs(spark, stage)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{stage}/_SUCCESS")):
+        return
+    writer = _prepared(df, name).write.mode("overwrite")
+    if name in BUCKETED:
+        writer = writer.partitionBy(BUCKET)
+    writer.parquet(stage)
+
+
 def append_once(spark: SparkSession, df: DataFrame, root: str, name: str, stage: str, tag: str) -> list[str]:
     """Append ``df`` to table ``name`` at most once for a given ``stage`` folder.
 
@@ -141,11 +154,7 @@ def append_once(spark: SparkSession, df: DataFrame, root: str, name: str, stage:
     manifest = f"{stage}/_published"
     targets = _read_lines(fs, jvm, manifest)
     if targets is None:
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{stage}/_SUCCESS")):
-            writer = _prepared(df, name).write.mode("overwrite")
-            if name in BUCKETED:
-                writer = writer.partitionBy(BUCKET)
-            writer.parquet(stage)
+        stage_rows(spark, df, name, stage)
         target_root = table_path(root, name)
         base_len = len(stage_path.toUri().getPath().rstrip("/")) + 1
         pairs = []

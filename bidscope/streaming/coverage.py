@@ -3,9 +3,8 @@
 A streaming aggregation keyed by slot keeps, in checkpointed state, the set
 of relays serving, answering empty, and asked at all (bounded by the relay
 list). Output mode is update: each micro-batch emits the slots whose
-coverage changed, so a late answer, even hours after its slot, updates that
-slot. State of slots older than ``retention`` behind the newest slot is
-dropped by the watermark.
+coverage changed, so a late answer updates its slot however old that is. The
+state is one small row per slot and is never dropped.
 
 The sink appends each batch's updates to a changelog table with the batch
 id; :func:`current_coverage` reads the latest row per slot.
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 
 from bidscope import schemas as S
 from bidscope.functions import wire
-from bidscope.functions.clock import DEFAULT_CLOCK
 from bidscope.streaming.common import batch_done, file_stream, mark_batch, run
 
 CHANGELOG = "relay_coverage_log"
@@ -29,7 +27,6 @@ def stream_relay_coverage(
     source: str,
     warehouse: str,
     checkpoint: str,
-    retention: str = "1 day",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
@@ -37,12 +34,9 @@ def stream_relay_coverage(
     from bidscope.sources import sinks
 
     responses = file_stream(spark, source, S.RESPONSES_SCHEMA, max_files_per_trigger)
-    watermarked = responses.withColumn("slot_ts", DEFAULT_CLOCK.start_time("slot")).withWatermark(
-        "slot_ts", retention
-    )
     state = wire.response_state()
     counts = (
-        watermarked.groupBy("slot_ts", "slot")
+        responses.groupBy("slot")
         .agg(
             F.collect_set(F.when(state == 2, F.col("url"))).alias("serving"),
             F.collect_set(F.when(state == 1, F.col("url"))).alias("empty"),

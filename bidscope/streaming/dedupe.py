@@ -28,13 +28,12 @@ def append_unseen_rows(spark: SparkSession, batch: DataFrame, warehouse: str, na
     if not t.exists(name):
         sinks.append(distinct, warehouse, name)
         return
-    span = distinct.agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).first()
-    stored = spark.read.parquet(t.path(name))
-    if span["lo"] is not None:
-        lo, hi = span["lo"] // sinks.SLOTS_PER_BUCKET, span["hi"] // sinks.SLOTS_PER_BUCKET
-        stored = stored.where(
-            F.col("slot_bucket").between(F.lit(lo), F.lit(hi)) | F.col("slot_bucket").isNull()
-        )
+    # Only the days that the batch touches are read; an old row does not bring in all days since.
+    touched = [r[0] for r in distinct.select(sinks.bucket_of("slot")).distinct().collect()]
+    bucket = F.col("slot_bucket")
+    stored = spark.read.parquet(t.path(name)).where(
+        bucket.isin([b for b in touched if b is not None]) | bucket.isNull()
+    )
     stored = stored.select(S.BID_COLUMNS)
     cond = [distinct[c].eqNullSafe(stored[c]) for c in S.BID_COLUMNS]
     fresh = distinct.join(stored, cond, "left_anti")
