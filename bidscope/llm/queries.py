@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.llm.bpe import encode_documents
@@ -56,19 +56,20 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-#: A quarter of all documents, by their id, is kept from training to measure accuracy.
-HELD_OUT = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+def held_out() -> Column:
+    """True for a quarter of all documents, by their id, which is kept from training to measure accuracy."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
 def language_model(docs: DataFrame) -> LanguageModel:
-    return train_language_model(docs.where(~HELD_OUT).select("doc_id", "text", "lang"))
+    return train_language_model(docs.where(~held_out()).select("doc_id", "text", "lang"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen a quarter of them."""
     docs = _table(spark, sf_dir, "documents")
     return identify_languages(docs.select("doc_id", "text"), language_model(docs)).select(
-        "doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "accepted"
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted"
     )
 
 
