@@ -16,7 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.llm.components import connected_components
@@ -37,27 +37,29 @@ def size_classes(percent: int) -> list[int]:
     return bounds
 
 
-def slice_signatures(shingles: np.ndarray, percent: int, bounds: list[int]) -> np.ndarray:
-    """Hashes of the slices of a set, at least one of which it shares with every linked set.
+def slice_signatures(shingles: np.ndarray, percent: int, bounds: list[int]) -> list[tuple[np.ndarray, int]]:
+    """For the set's own size class and the next one, hashes of its slices and how many of them it can spare.
 
-    Linked sets of a class differ in at most ``most`` shingles, so of more
-    slices than that some are equal. Slices of fewer than two shingles say
-    little and are left out where the others are still enough for that.
+    Linked sets of a class differ in at most ``most`` shingles, so they agree on
+    all but so many slices. If each leaves out fewer than the rest, by an order
+    that both share, they still agree on one. Slices of fewer than two shingles
+    say little and go first.
     """
     found = []
     own = int(np.searchsorted(bounds, len(shingles)))
     for size_class in (own, own + 1):
         most = 2 * bounds[size_class] * (100 - percent) // (100 + percent)
-        slices = most + most // 7 + 1
+        slices = most + most // 2 + 2
         at = (mixed(shingles) % np.uint64(slices)).astype(np.int64)
         order = np.argsort(at, kind="stable")
         counts = np.bincount(at, minlength=slices)
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles[order] + np.uint64(1)), dtype=np.uint64)])
         ends = np.cumsum(counts)
         names = mixed(mixed(sums[ends] - sums[ends - counts]) + np.arange(slices, dtype=np.uint64) + np.uint64(size_class << 40))
-        weak = counts < 2
-        found.append(names[~weak] if weak.sum() < slices - most else names)
-    return np.concatenate(found)
+        weakest_first = np.lexsort((names, np.minimum(counts, 2)))
+        out = min(slices - most - 1, int((counts < 2).sum()))
+        found.append((names[weakest_first[out:]], slices - most - 1 - out))
+    return found
 
 
 def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -67,22 +69,38 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(text, n) for text in batch.pop("text")]
+            slices = [slice_signatures(s, percent, bounds) if len(s) else [] for s in sets]
             yield batch.assign(
                 n_shingles=[len(s) for s in sets],
                 set_id=[blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                signatures=[slice_signatures(s, percent, bounds).view(np.int64) if len(s) else [] for s in sets],
+                signatures=[[names.view(np.int64) for names, _ in found] for found in slices],
+                spare=[[spare for _, spare in found] for found in slices],
             )
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
-        describe, "doc_id long, text_hash long, n_shingles long, set_id binary, signatures array<long>"
+        describe, "doc_id long, text_hash long, n_shingles long, set_id binary, signatures array<array<long>>, spare array<int>"
     ).withColumn("row", F.monotonically_increasing_id())
 
 
 def _candidate_groups(described: DataFrame) -> DataFrame:
-    """(row, group) of the documents that share a slice with another one, directly or through others."""
-    slices = described.select("row", F.explode("signatures").alias("signature"))
-    shared = slices.groupBy("signature").agg(F.min("row").alias("a"), F.max("row").alias("z")).where("a < z").drop("z")
-    edges = slices.join(shared, "signature").where("row > a").select("a", F.col("row").alias("b")).distinct()
+    """(row, group) of the documents that share a slice with another one, directly or through others.
+
+    Each document leaves out the slices it can spare, the most frequent first:
+    those hold nothing but a passage that many unrelated documents quote.
+    """
+    classes = described.select("row", "spare", F.posexplode("signatures").alias("class", "names"))
+    slices = classes.select("row", "class", F.element_at("spare", F.col("class") + 1).alias("spare"), F.explode("names").alias("signature"))
+    shared = slices.groupBy("signature").agg(F.count("*").alias("uses")).where("uses > 1")
+    frequent_first = Window.partitionBy("row", "class").orderBy(F.desc("uses"), "signature")
+    kept = (
+        slices.join(shared, "signature")
+        .withColumn("place", F.row_number().over(frequent_first))
+        .where("place > spare")
+        .select("row", "signature")
+    )
+    with written(kept, "slices") as kept:
+        first = kept.groupBy("signature").agg(F.min("row").alias("a"))
+        edges = saved(kept.join(first, "signature").where("row > a").select("a", F.col("row").alias("b")).distinct())
     return connected_components(edges).select(F.col("id").alias("row"), F.col("component_id").alias("group"))
 
 
@@ -220,7 +238,7 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     are ignored.
     """
     with written(_described(docs, n, percent), "shingles") as described:
-        slim = saved(described.drop("signatures"))
+        slim = saved(described.drop("signatures", "spare"))
         groups = _candidate_groups(described)
     # Documents with the same set are one from here on; only sets that share slices are built again.
     sets = slim.where("n_shingles > 0").groupBy("set_id").agg(F.min("row").alias("first"))
