@@ -17,6 +17,8 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
+from bidscope.llm.batches import small_batches
+
 # Words of the byte-level scheme: contractions, then letters, digits or other
 # signs with the space before them, then white space.
 PRE_TOKEN = regex.compile(
@@ -24,7 +26,7 @@ PRE_TOKEN = regex.compile(
 )
 # A space inside a longer run of white space: there, pieces split at single spaces would not be words of their own.
 LONG_GAP = regex.compile(r"\s (?:\s|$(?!\n))")
-MAX_CACHED = 500_000
+MAX_CACHED = 200_000
 FAN = 16
 
 
@@ -144,7 +146,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         # A worker process keeps this dictionary between tasks, and with it the codec's cache.
         own = shared.value
         codec = own["codec"] = own.get("codec") or BytePairCodec(own["tokenizer"])
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [codec.encode(text or "") for text in batch["text"]]
             yield pd.DataFrame(
                 {

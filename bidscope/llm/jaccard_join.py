@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidscope.llm.batches import small_batches
 from bidscope.llm.components import connected_components
 from bidscope.llm.shingles import mixed, shingle_set
 from bidscope.llm.storage import saved, written
@@ -67,7 +68,7 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
     bounds = size_classes(percent)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingle_set(text, n) for text in batch.pop("text")]
             slices = [slice_signatures(s, percent, bounds) if len(s) else [] for s in sets]
             yield batch.assign(
@@ -254,8 +255,9 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").alias("d")
     same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
     members = texts.join(wanted.alias("w"), same).select("group", "row", "n", shingles("text").alias("shingles"))
-    with written(members, "sets") as members:
-        links = saved(_links(members.dropDuplicates(["row"]), percent))
+    # Rows that repeat both doc_id and text have each met all of their texts.
+    with written(members.dropDuplicates(["row"]), "sets") as members:
+        links = saved(_links(members, percent))
     found = connected_components(links).select(F.col("id").alias("first"), F.col("component_id").alias("linked"))
     rows = slim.join(found, "first", "left").withColumn("linked", F.coalesce("linked", "first"))
     smallest = rows.groupBy("linked").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))

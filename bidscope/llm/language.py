@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidscope.llm.batches import small_batches
+
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 SLICE = 1 << 20
@@ -69,7 +71,7 @@ class LanguageModel:
 
 
 def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in small_batches(batches):
         counts = [sum(np.bincount(s, minlength=BUCKETS) for s in _slices(text)) for text in batch["text"]]
         found = [np.flatnonzero(c) for c in counts]
         yield pd.DataFrame(

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidscope.llm.batches import small_batches
 from bidscope.llm.shingles import mixed, word_hashes
 from bidscope.llm.storage import saved, written
 
@@ -76,7 +77,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [minimisers(_words(text), least_words) for text in batch["text"]]
             counts = [len(at) for at, _ in found]
             if sum(counts):
@@ -89,7 +90,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
                 )
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc, doc_id, text, places in zip(batch["doc"], batch["doc_id"], batch["text"], batch["places"], strict=True):
                 words = [w.decode("utf-8", "replace") for w in _words(text)]
