@@ -51,8 +51,8 @@ class LanguageModel:
     temperature: float = 1.0
     threshold: float = 0.0
 
-    def scores(self, counts: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-        return counts @ self.weights[buckets] / max(1, counts.sum()) + self.bias
+    def scores(self, shares: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        return shares @ self.weights[buckets] + self.bias
 
     def probabilities(self, scores: np.ndarray) -> np.ndarray:
         e = np.exp((scores - scores.max(-1, keepdims=True)) / self.temperature)
@@ -70,13 +70,18 @@ class LanguageModel:
         return self.languages[int(p.argmax())], float(p.max())
 
 
+def _bag(text: str) -> tuple[bytes, bytes]:
+    """The subwords of a text and their shares of it, as packed arrays that the driver need not copy."""
+    counts = sum(np.bincount(s, minlength=BUCKETS) for s in _slices(text))
+    found = np.flatnonzero(counts)
+    shares = counts[found] / max(1, counts.sum())
+    return found.astype(np.uint16).tobytes(), shares.astype(np.float32).tobytes()
+
+
 def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in small_batches(batches):
-        counts = [sum(np.bincount(s, minlength=BUCKETS) for s in _slices(text)) for text in batch["text"]]
-        found = [np.flatnonzero(c) for c in counts]
-        yield pd.DataFrame(
-            {"lang": batch["lang"], "buckets": found, "counts": [c[f] for c, f in zip(counts, found, strict=True)]}
-        )
+        bags = pd.DataFrame([_bag(text) for text in batch["text"]], columns=["buckets", "shares"])
+        yield bags.assign(lang=batch["lang"])[["lang", "buckets", "shares"]]
 
 
 def train_language_model(
@@ -86,7 +91,7 @@ def train_language_model(
 
     About ``per_language`` documents of each language are drawn by the hash of
     their doc_id, and never more than twice that many in all; the driver gets
-    their subword counts, whose size does not depend on the texts' length. A
+    their subword shares, whose size does not depend on the texts' length. A
     fifth of them calibrates the temperature and sets the threshold below which
     the share ``reject`` of rightly labelled documents falls. Rows without text,
     letters or language teach nothing.
@@ -101,12 +106,15 @@ def train_language_model(
         usable.where(drawn)
         .select("lang", "text")
         .limit(2 * per_language * len(sizes))
-        .mapInPandas(_bags, "lang string, buckets array<int>, counts array<int>")
+        .mapInPandas(_bags, "lang string, buckets binary, shares binary")
         .toPandas()
         .sample(frac=1, random_state=seed)
     )
     languages = sorted(sizes)
-    bags = [(np.array(b), np.array(c, float)) for b, c in zip(sample["buckets"], sample["counts"], strict=True)]
+    bags = [
+        (np.frombuffer(b, np.uint16), np.frombuffer(s, np.float32))
+        for b, s in zip(sample["buckets"], sample["shares"], strict=True)
+    ]
     truth = sample["lang"].map(languages.index).to_numpy(int)
     return _calibrated(_fitted(languages, bags, truth, epochs, seed), bags, truth, reject)
 
@@ -120,8 +128,7 @@ def _fitted(languages: list[str], bags: list, truth: np.ndarray, epochs: int, se
     for epoch in range(epochs):
         rate = 0.5 * (1 - epoch / epochs)
         for i in rng.permutation(train):
-            buckets, counts = bags[i]
-            mean = counts / max(1, counts.sum())
+            buckets, mean = bags[i]
             hidden = mean @ embeddings[buckets]
             scores = hidden @ output + bias
             error = np.exp(scores - scores.max())
@@ -138,7 +145,7 @@ def _calibrated(model: LanguageModel, bags: list, truth: np.ndarray, reject: flo
     held = max(1, len(bags) // 5)
     if not bags:
         return model
-    scores, right = np.array([model.scores(c, b) for b, c in bags[:held]]), truth[:held]
+    scores, right = np.array([model.scores(s, b) for b, s in bags[:held]]), truth[:held]
 
     def loss(temperature: float) -> float:
         model.temperature = temperature
