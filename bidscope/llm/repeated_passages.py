@@ -1,10 +1,11 @@
-"""Passages that different documents share, by a sparse suffix array.
-
-Only suffixes at minimiser positions are kept: the text itself selects them, so
-a shared passage has the same ones in every document. Suffixes whose first
-words occur in one document only cannot match and are dropped early. The others
-are sorted; each is compared with its neighbours in that order, and the match
-is extended to the right and to the left.
+"""Passages that different documents share, found by hashes of every run of words.
+
+A passage is made of runs of the least length. Hashing all of them would cost
+more than the text itself, so each run is first filed under its anchor, the
+stretch of words in it with the smallest hash: equal runs have equal anchors.
+Anchors that occur in one document only are dropped. The runs that have the same
+anchor in one place form a span; equal spans are opened once, however many
+documents hold them, and the hashes of their runs tell which are shared.
 """
 
 from __future__ import annotations
@@ -27,119 +28,88 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def minimisers(words: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of a text: every run of ``least`` words holds one whole anchor."""
-    if len(words) < least:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def _runs(words: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``ANCHOR_WORDS`` and of ``least`` words."""
     runs, step = word_hashes(words), 1
-    while step < ANCHOR_WORDS:
+    while 2 * step <= least:
         runs, step = mixed(mixed(runs[:-step]) + runs[step:]), 2 * step
-    windows = np.lib.stride_tricks.sliding_window_view(runs, least - ANCHOR_WORDS + 1)
-    at = np.unique(windows.argmin(1) + np.arange(len(windows)))
-    return at, runs[at]
-
-
-def _same(a: list[str], b: list[str]) -> int:
-    """How many words two lists begin with alike."""
-    for i, (x, y) in enumerate(zip(a, b, strict=False)):
-        if x != y:
-            return i
-    return min(len(a), len(b))
-
-
-def _matches(suffixes: pd.DataFrame, least: int) -> pd.DataFrame:
-    """Matches of each sorted suffix with the next one of another document, for both of them."""
-    found = []
-    rows = list(suffixes[["doc", "doc_id", "at", "suffix", "before"]].itertuples(index=False))
-    last = None  # the last suffix of a document other than the one before
-    for previous, row in zip(rows, rows[1:], strict=False):
-        if previous.doc != row.doc:
-            last = previous
-        if last is None:
-            continue
-        right = _same(last.suffix.split(" "), row.suffix.split(" "))
-        left = _same(last.before.split(" "), row.before.split(" ")) if right >= ANCHOR_WORDS and row.before and last.before else 0
-        if left + right >= least:
-            found += [(x.doc, x.doc_id, x.at - left, x.at + right, y.doc_id) for x, y in ((last, row), (row, last))]
-    return pd.DataFrame(found, columns=["doc", "doc_id", "start", "end", "other_id"])
+        if step == ANCHOR_WORDS:
+            short = runs
+    # Two overlapping runs cover the whole length.
+    return short, mixed(mixed(runs[: len(words) - least + 1]) + runs[least - step :])
+
+
+def spans(words: list[bytes], least: int) -> pd.DataFrame:
+    """The spans of a text: anchor, hash, place of the first run and number of runs. Every run is in one of them."""
+    if len(words) < least:
+        return pd.DataFrame({"anchor": [], "span": [], "first": [], "runs": []}, dtype="int64")
+    short, long = _runs(words, least)
+    windows = np.lib.stride_tricks.sliding_window_view(short, least - ANCHOR_WORDS + 1)
+    at, first, runs = np.unique(windows.argmin(1) + np.arange(len(windows)), return_index=True, return_counts=True)
+    # All runs of a span hold its anchor, so the first and the last one cover it.
+    span = mixed(mixed(mixed(long[first]) + long[first + runs - 1]) + runs.astype(np.uint64))
+    return pd.DataFrame({"anchor": short[at].view(np.int64), "span": span.view(np.int64), "first": first, "runs": runs})
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Passages of at least ``least_words`` words that also occur in another document.
 
     Returns a row for each passage: doc_id, start and end (in words, end
-    exclusive), n_words and other_id, the smallest doc_id that a part of it was
-    matched with. Words are separated by ASCII white space and compared with A to
-    Z in lower case. Passages that overlap are one. Documents without such a
-    passage, shorter ones and null texts have no row; rows that agree in doc_id
-    and text are one document. Other columns are ignored.
+    exclusive), n_words and other_id, a document that shares a part of it. Every
+    run of ``least_words`` words that two documents hold is in a passage of each,
+    wherever and however often it occurs. Words are separated by ASCII white space
+    and compared with A to Z in lower case, by 64-bit hashes of runs. Passages that
+    overlap or touch are one. Documents without such a passage, shorter ones and
+    null texts have no row; rows that agree in doc_id and text are one document.
+    Other columns are ignored. ``least_words`` is at least ``ANCHOR_WORDS``.
     """
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small_batches(batches):
-            found = [minimisers(_words(text), least_words) for text in batch["text"]]
-            counts = [len(at) for at, _ in found]
-            if sum(counts):
-                yield pd.DataFrame(
-                    {
-                        "doc": np.repeat(batch["doc"].to_numpy(), counts),
-                        "at": np.concatenate([at for at, _ in found]),
-                        "anchor": np.concatenate([a for _, a in found]).view(np.int64),
-                    }
-                )
-
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            yield pd.concat([spans(_words(text), least_words).assign(doc=doc) for doc, text in zip(batch["doc"], batch["text"], strict=True)])
+
+    def opened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small_batches(batches):
             rows = []
-            for doc, doc_id, text, places in zip(batch["doc"], batch["doc_id"], batch["text"], batch["places"], strict=True):
-                words = [w.decode("utf-8", "replace") for w in _words(text)]
-                for at in places:
-                    before = words[max(0, at - least_words) : at][::-1]
-                    rows.append((doc, doc_id, at, " ".join(words[at : at + 2 * least_words]), " ".join(before)))
-            yield pd.DataFrame(rows, columns=["doc", "doc_id", "at", "suffix", "before"])
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Matches inside a sorted partition, and the suffixes at its ends, which meet those of other partitions."""
-        kept = None
-        for batch in batches:
-            if kept is None:
-                yield batch.head(1).assign(start=0, end=0, other_id=0, edge=True)
-            both = batch if kept is None else pd.concat([kept, batch])
-            yield _matches(both, least_words).assign(at=0, suffix="", before="", edge=False)
-            # From the end back to a suffix of another document, so that what follows finds its neighbour.
-            others = np.flatnonzero(both["doc"].to_numpy() != both["doc"].iloc[-1])
-            kept = both.iloc[[others[-1], -1]] if len(others) else both.tail(1)
-        if kept is not None:
-            yield kept.assign(start=0, end=0, other_id=0, edge=True)
-
-    with written(texts.mapInPandas(anchors, "doc long, at int, anchor long"), "anchors") as found:
-        shared = found.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("z")).where("a < z")
-        places = found.join(shared, "anchor").groupBy("doc").agg(F.collect_set("at").alias("places"))
-        row = "doc long, doc_id long, at int, suffix string, before string"
-        order = ["suffix", "before", "doc", "at"]
-        ordered = (
-            texts.join(places, "doc")
-            .mapInPandas(suffixes, row)
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-        )
-        compared = saved(ordered.mapInPandas(compare, f"{row}, start int, end int, other_id long, edge boolean"))
-    match = "doc long, doc_id long, start int, end int, other_id long"
-    # Three suffixes of each partition at most.
-    edges = compared.where("edge").coalesce(1).sortWithinPartitions(*order)
-    across = edges.mapInPandas(lambda batches: (_matches(pd.concat(b), least_words) for b in [list(batches)] if b), match)
-    return _merged(compared.where("not edge").select("doc", "doc_id", "start", "end", "other_id").unionAll(across))
-
-
-def _merged(matches: DataFrame) -> DataFrame:
-    """Matches of a document that overlap or touch, as one passage."""
+            for text, places in zip(batch["text"], batch["places"], strict=True):
+                runs = _runs(_words(text), least_words)[1].view(np.int64)
+                rows += [(p["span"], p["low"], p["high"], runs[p["first"] : p["first"] + p["runs"]]) for p in places]
+            yield pd.DataFrame(rows, columns=["span", "low", "high", "hashes"])
+
+    with written(texts.select("doc", "text").mapInPandas(anchors, "doc long, anchor long, span long, first int, runs int"), "anchors") as found:
+        common = found.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("z")).where("a < z").select("anchor")
+        one = F.min(F.struct("doc", "first", "runs")).alias("one")
+        distinct = found.join(common, "anchor").groupBy("span").agg(one, F.max("doc").alias("high"))
+        place = F.struct("span", F.col("one.doc").alias("low"), "high", "one.first", "one.runs")
+        places = distinct.groupBy(F.col("one.doc").alias("doc")).agg(F.collect_list(place).alias("places"))
+        # Rows that repeat a document would open its spans again, which changes nothing.
+        hashes = texts.select("doc", "text").join(places, "doc").select("text", "places")
+        with written(hashes.mapInPandas(opened, "span long, low long, high long, hashes array<long>"), "runs") as kept:
+            each = kept.select("span", "low", "high", F.posexplode("hashes").alias("i", "run"))
+            shared = each.groupBy("run").agg(F.min("low").alias("a"), F.max("high").alias("z")).where("a < z")
+            parts = each.select("span", "i", "run").join(shared, "run").groupBy("span")
+            parts = saved(parts.agg(F.min("i").alias("low"), F.max("i").alias("high"), F.min("a").alias("a"), F.max("z").alias("z")))
+        start = F.col("first") + F.col("low")
+        other = F.when(F.col("doc") == F.col("a"), F.col("z")).otherwise(F.col("a"))
+        pieces = found.join(parts, "span").select("doc", start.alias("start"), (F.col("first") + F.col("high") + least_words).alias("end"), other.alias("other"))
+        passages = saved(_merged(pieces))
+    ids = texts.select("doc", "doc_id").distinct()
+    others = ids.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_id"))
+    return (
+        passages.join(ids, "doc")
+        .join(others, "other")
+        .select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "other_id")
+    )
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    """Pieces of a document that overlap or touch, as one passage."""
     ahead = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(ahead.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        matches.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+        pieces.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
         .withColumn("passage", F.sum("new").over(ahead.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc", "passage")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.min("other_id").alias("other_id"))
-        .select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "other_id")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("other").alias("other"))
     )
