@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.llm.batches import small_batches
+from bidscope.llm.components import connected_components
 from bidscope.llm.shingles import mixed, word_hashes
 from bidscope.llm.storage import saved, written
 
@@ -55,8 +56,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Passages of at least ``least_words`` words that also occur in another document.
 
     Returns a row for each passage: doc_id, start and end (in words, end
-    exclusive), n_words and other_id, a document that shares a part of it. Every
-    run of ``least_words`` words that two documents hold is in a passage of each,
+    exclusive), n_words, other_id, a document that shares a part of it, and
+    class_id, which is the same for all passages that share a run, directly or
+    through others: to keep one copy, keep one passage of each class. Every run of ``least_words`` words that two documents hold is in a passage of each,
     wherever and however often it occurs. Words are separated by ASCII white space
     and compared with A to Z in lower case, by 64-bit hashes of runs. Passages that
     overlap or touch are one. Documents without such a passage, shorter ones and
@@ -87,19 +89,27 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
         hashes = texts.select("doc", "text").join(places, "doc").select("text", "places")
         with written(hashes.mapInPandas(opened, "span long, low long, high long, hashes array<long>"), "runs") as kept:
             each = kept.select("span", "low", "high", F.posexplode("hashes").alias("i", "run"))
-            shared = each.groupBy("run").agg(F.min("low").alias("a"), F.max("high").alias("z")).where("a < z")
+            shared = each.groupBy("run").agg(F.min("low").alias("a"), F.max("high").alias("z"), F.min("span").alias("first_span")).where("a < z")
             parts = each.select("span", "i", "run").join(shared, "run").groupBy("span")
-            parts = saved(parts.agg(F.min("i").alias("low"), F.max("i").alias("high"), F.min("a").alias("a"), F.max("z").alias("z")))
+            reach = F.min("i").alias("low"), F.max("i").alias("high"), F.min("a").alias("a"), F.max("z").alias("z")
+            parts = saved(parts.agg(*reach, F.collect_set("first_span").alias("linked")))
         start = F.col("first") + F.col("low")
         other = F.when(F.col("doc") == F.col("a"), F.col("z")).otherwise(F.col("a"))
-        pieces = found.join(parts, "span").select("doc", start.alias("start"), (F.col("first") + F.col("high") + least_words).alias("end"), other.alias("other"))
+        pieces = found.join(parts, "span").select("doc", "span", start.alias("start"), (F.col("first") + F.col("high") + least_words).alias("end"), other.alias("other"))
         passages = saved(_merged(pieces))
+    # All shared runs of a span overlap, so they are in one passage, and so are spans that a passage joins.
+    links = parts.select(F.col("span").alias("a"), F.explode("linked").alias("b"))
+    classes = connected_components(links.unionAll(passages.select(F.col("spans")[0].alias("a"), F.explode("spans").alias("b")).distinct()))
+    classes = classes.withColumnRenamed("id", "span")
     ids = texts.select("doc", "doc_id").distinct()
     others = ids.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_id"))
     return (
         passages.join(ids, "doc")
         .join(others, "other")
-        .select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "other_id")
+        .withColumn("span", F.col("spans")[0])
+        .join(classes, "span", "left")
+        .withColumns({"n_words": F.col("end") - F.col("start"), "class_id": F.coalesce("component_id", "span")})
+        .select("doc_id", "start", "end", "n_words", "other_id", "class_id")
     )
 
 
@@ -111,5 +121,5 @@ def _merged(pieces: DataFrame) -> DataFrame:
         pieces.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
         .withColumn("passage", F.sum("new").over(ahead.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc", "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("other").alias("other"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("other").alias("other"), F.array_sort(F.collect_set("span")).alias("spans"))
     )
