@@ -3,7 +3,9 @@
 A string near a sensitive word is compressed together with the text around it,
 with a dictionary of common identifiers. If it still costs nearly as many
 bytes as it has characters, neither the surroundings nor the identifiers
-explain it, and it is reported.
+explain it, and it is reported. Strings with only white space between them,
+such as the lines of a private key, are one block: a sensitive word near any of
+them counts for all, and none of them explains another.
 """
 
 from __future__ import annotations
@@ -36,16 +38,32 @@ IDENTIFIERS = (
 
 
 class Novelty:
-    """Marginal compressed bytes of a string, for each of its characters."""
+    """Marginal compressed bytes of a string beside the text around its block, for each of its characters."""
 
     def __init__(self) -> None:
         known = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False)
 
-    def __call__(self, text: str, start: int, end: int) -> float:
-        around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
+    def __call__(self, string: str, around: str) -> float:
         size = lambda s: len(self.compressor.compress(s.encode("utf-8", "replace")))
-        return (size(around + text[start:end]) - size(around)) / (end - start)
+        return (size(around + string) - size(around)) / len(string)
+
+
+def _blocks(text: str) -> Iterator[list[re.Match[str]]]:
+    """The candidates of a text, those with only white space between them together."""
+    block: list[re.Match[str]] = []
+    for m in CANDIDATE.finditer(text):
+        if block and not text[block[-1].end() : m.start()].isspace():
+            yield block
+            block = []
+        block.append(m)
+    if block:
+        yield block
+
+
+def _near_sensitive(text: str, start: int, end: int) -> bool:
+    sides = text[max(0, start - REACH) : start].lower(), text[end : end + REACH].lower()
+    return any(word in side for side in sides for word in SENSITIVE)
 
 
 def find_secrets(text: str, novelty: Novelty, least: float = 0.75) -> list[tuple[int, int, int]]:
@@ -60,14 +78,18 @@ def find_secrets(text: str, novelty: Novelty, least: float = 0.75) -> list[tuple
     if any(word in lowered for word in SENSITIVE):
         taken = sorted((start, end) for start, _, end in found)
         at = 0
-        for m in CANDIDATE.finditer(text):
-            while at < len(taken) and taken[at][1] <= m.start():
-                at += 1
-            if at < len(taken) and taken[at][0] < m.end():
+        for block in _blocks(text):
+            if not any(_near_sensitive(text, *m.span()) for m in block):
                 continue
-            before = text[max(0, m.start() - REACH) : m.start()].lower()
-            if any(word in before for word in SENSITIVE) and novelty(text, *m.span()) >= least:
-                found.append((m.start(), 3, m.end()))
+            start, end = block[0].start(), block[-1].end()
+            around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
+            for m in block:
+                while at < len(taken) and taken[at][1] <= m.start():
+                    at += 1
+                if at < len(taken) and taken[at][0] < m.end():
+                    continue
+                if novelty(m[0], around) >= least:
+                    found.append((m.start(), 3, m.end()))
     return sorted(found)
 
 
