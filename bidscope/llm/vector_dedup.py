@@ -98,10 +98,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
 
     Takes (vec_id, embedding) and returns a row for each: vec_id, n_links (other
     rows linked directly), component_id (smallest vec_id that links reach) and
-    kept. No link is missed: the centroids, fitted on up to ``SAMPLE`` vectors,
-    only decide where pairs meet. Vectors that are null, zero, of another length
-    than most or with null or non-finite parts link with nothing, and null
-    ids count as the largest. Other columns are ignored.
+    kept. No link is missed: the centroids, fitted on up to ``SAMPLE`` vectors of
+    each length, only decide where pairs meet. Vectors of different lengths do not
+    link. Those that are null, zero or with null or non-finite parts link with
+    nothing, and null ids count as the largest. Other columns are ignored.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = saved(
@@ -111,38 +111,40 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
             F.when(finite & F.exists("embedding", lambda x: x != 0), F.col("embedding")).alias("vector"),
         )
     )
-    sizes = rows.where("vector is not null").groupBy(F.size("vector").alias("size")).count()
-    usual = sizes.orderBy(F.desc("count"), "size").first()
-    length = usual["size"] if usual else 0
     # Equal vectors are one with several copies from here on.
     distinct = saved(
-        rows.where(F.size("vector") == length).groupBy("vector").agg(F.min("row").alias("id"), F.count("*").alias("copies"))
+        rows.where("vector is not null").groupBy("vector").agg(F.min("row").alias("id"), F.count("*").alias("copies"))
     )
-    sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()
-    cells = max(1, min(MOST_CELLS, distinct.count() // CELL_ROWS))
-    centroids = spherical_kmeans(_unit(sample["vector"]), cells) if len(sample) else np.zeros((1, 1))
+    centroids = {}
+    # Fewer vectors of a length fit in one cell.
+    large = distinct.groupBy(F.size("vector").alias("length")).count().where(F.col("count") >= 2 * CELL_ROWS)
+    for length, count in large.collect():
+        sample = distinct.where(F.size("vector") == length).orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()
+        centroids[length] = spherical_kmeans(_unit(sample["vector"]), min(MOST_CELLS, count // CELL_ROWS))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            home, visits = cells_to_visit(_unit(batch["vector"]), centroids, cosine)
-            yield batch.assign(home=home, visits=[np.flatnonzero(v) for v in visits])
+            for length, part in batch.groupby(batch["vector"].map(len)):
+                units = _unit(part["vector"])
+                home, visits = cells_to_visit(units, centroids.get(length, units[:1]), cosine)
+                yield part.assign(length=length, home=home, visits=[np.flatnonzero(v) for v in visits])
 
-    placed = distinct.mapInPandas(assign, "vector array<double>, id long, copies long, home int, visits array<int>")
+    placed = distinct.mapInPandas(assign, "vector array<double>, id long, copies long, length int, home int, visits array<int>")
     members = placed.select("*", F.explode(F.concat(F.array("home"), "visits")).alias("cell")).drop("visits")
     members = members.withColumn("guest", F.col("cell") != F.col("home")).drop("home")
     parts = F.ceil(F.count_if("guest") / CELL_ROWS).cast("int"), F.ceil(F.count_if(~F.col("guest")) / CELL_ROWS).cast("int")
-    counted = saved(members.groupBy("cell").agg(parts[0].alias("guests"), parts[1].alias("homes")).where("homes > 0"))
+    counted = saved(members.groupBy("length", "cell").agg(parts[0].alias("guests"), parts[1].alias("homes")).where("homes > 0"))
     part = F.when(F.col("guest"), F.col("homes") + F.pmod(F.xxhash64("id"), "guests")).otherwise(F.pmod(F.xxhash64("id"), "homes"))
     partners = F.when(F.col("guest"), F.col("homes")).otherwise(F.col("homes") + F.col("guests"))
     blocks = (
-        members.join(counted, "cell")
+        members.join(counted, ["length", "cell"])
         .withColumn("part", part.cast("int"))
-        .select("cell", "part", "id", "copies", "vector", F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
+        .select("length", "cell", "part", "id", "copies", "vector", F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .drop("other")
     )
     found = saved(
-        blocks.groupBy("cell", "low", "high").applyInPandas(lambda block: _compare(block, cosine), "a long, b long, links long")
+        blocks.groupBy("length", "cell", "low", "high").applyInPandas(lambda block: _compare(block, cosine), "a long, b long, links long")
     )
     linked = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("a", "b"))
