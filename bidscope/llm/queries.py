@@ -12,6 +12,8 @@ from bidscope.llm.exact_dedup import exact_duplicates
 from bidscope.llm.jaccard_join import jaccard_groups
 from bidscope.llm.language import LanguageModel, identify_languages, train_language_model
 from bidscope.llm.mixing import mix_sources
+from bidscope.llm.periodic_runs import periodic_runs
+from bidscope.llm.personal_data import KINDS, find_personal_data, train_personal_data_model
 from bidscope.llm.repeated_passages import repeated_passages
 from bidscope.llm.secret_scan import scan_secrets
 from bidscope.llm.sharding import shard_documents
@@ -100,3 +102,36 @@ def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of fifty words or more that several documents share."""
     return repeated_passages(_table(spark, sf_dir, "documents"), least_words=50)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The number of runs in each document, its longest one, and digests of all runs and of the collapsed text."""
+    longest = F.expr("array_min(transform(runs, r -> struct(-r.length AS shorter, r.start AS start, r.period AS period)))")
+    lines = F.expr("array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\\n'), '')")
+    length, period = -F.col("longest.shorter"), F.col("longest.period")
+    return periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Addresses and numbers of persons in each document: counts and digest of their usual forms, and all spans."""
+    docs = _table(spark, sf_dir, "documents")
+    found = find_personal_data(docs, train_personal_data_model(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    place = F.array(*map(F.lit, KINDS))
+    ordered = F.array_sort(
+        F.transform(F.concat("usual", "disguised"), lambda s: F.struct(F.array_position(place, s.kind).alias("place"), s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind")))
+    )
+    number = lambda kind: F.size(F.filter("usual", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(number, KINDS), F.sha2(listed("usual"), 256).alias("base_sha256"), listed(ordered).alias("spans"),
+        F.size("disguised").cast("long").alias("n_disguised"),
+    )
