@@ -14,6 +14,7 @@ from bidscope.llm.language import LanguageModel, identify_languages, train_langu
 from bidscope.llm.mixing import mix_sources
 from bidscope.llm.periodic_runs import periodic_runs
 from bidscope.llm.personal_data import KINDS, find_personal_data, train_personal_data_model
+from bidscope.llm.prefix_trie import NODE, ends_digests, prefix_trie
 from bidscope.llm.repeated_passages import repeated_passages
 from bidscope.llm.secret_scan import scan_secrets
 from bidscope.llm.sharding import shard_documents
@@ -135,3 +136,12 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", *map(number, KINDS), F.sha2(listed("usual"), 256).alias("base_sha256"), listed(ordered).alias("spans"),
         F.size("disguised").cast("long").alias("n_disguised"),
     )
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the trie of conversations, with a digest of the conversations that end there."""
+    nodes, ends = prefix_trie(turns, conversations)
+    return nodes.join(ends_digests(ends), NODE, "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
