@@ -27,14 +27,13 @@ from bidscope.llm.storage import saved, written
 BLOCK_SHINGLES = 1_000_000
 LEAST_SHINGLES = 1000  # a small document counts as so many, which bounds the documents of a block
 PIVOTS = 16
-MOST_CLASSES = 2000
 
 
 def size_classes(percent: int) -> list[int]:
     """Upper bounds of set sizes such that linked sets lie in the same or in adjacent classes."""
     bounds = [1]
-    while len(bounds) < MOST_CLASSES and bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 100 // percent))
+    while bounds[-1] < 1 << 40:
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * 100 // min(percent, 95)))
     return bounds
 
 
@@ -91,10 +90,12 @@ def _candidate_groups(described: DataFrame) -> DataFrame:
     """
     classes = described.select("row", "spare", F.posexplode("signatures").alias("class", "names"))
     slices = classes.select("row", "class", F.element_at("spare", F.col("class") + 1).alias("spare"), F.explode("names").alias("signature"))
-    shared = slices.groupBy("signature").agg(F.count("*").alias("uses")).where("uses > 1")
+    # Nearly all slices occur once. One shuffle brings equal ones together, and only shared ones go on.
+    uses = F.count("*").over(Window.partitionBy("signature"))
     frequent_first = Window.partitionBy("row", "class").orderBy(F.desc("uses"), "signature")
     kept = (
-        slices.join(shared, "signature")
+        slices.withColumn("uses", uses)
+        .where("uses > 1")
         .withColumn("place", F.row_number().over(frequent_first))
         .where("place > spare")
         .select("row", "signature")
