@@ -22,6 +22,7 @@ row work runs in Spark.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,15 @@ from pyspark.sql import functions as F
 
 from bidscope import schemas as S
 from bidscope.operators import best_bids as BB
+from bidscope.operators import coverage as C
 from bidscope.operators import ingest as I
+from bidscope.operators import payloads as P
 from bidscope.operators import quality as Q
 from bidscope.operators import registry as R
 from bidscope.session import use_utc
 from bidscope.sources import sinks
-from bidscope.sources.tables import BUCKET, Tables, read_table, table_path
+from bidscope.sources.relay_http import scan_relays
+from bidscope.sources.tables import BUCKET, Tables, conform, read_table, table_path
 
 
 def _tables(spark: SparkSession, warehouse: str) -> Tables:
@@ -62,10 +66,11 @@ def write_ingested(
     appended at most once (:func:`bidscope.sources.sinks.append_once`).
     """
     objects = I.bid_objects(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    # The bids come last: a run that breaks off before them leaves their table as it was.
     outputs = [
-        (I.accepted_bids(objects), S.BUILDER_BIDS),
         (I.rejected_bids(objects), S.REJECTED),
         (I.failed_requests(responses), S.FAILED),
+        (I.accepted_bids(objects), S.BUILDER_BIDS),
     ]
     try:
         if stage is not None:
@@ -156,6 +161,66 @@ def append_bids(spark: SparkSession, warehouse: str, source: str | None = None)
     return t.bids() if t.exists(S.BUILDER_BIDS) else spark.createDataFrame([], S.BIDS_SCHEMA)
 
 
+def backfill_run(
+    spark: SparkSession, warehouse: str, fetch: Callable[[DataFrame], DataFrame] = scan_relays, from_slot: int | None = None
+) -> DataFrame:
+    """Fetch every request that still lacks a successful answer, and store the answers with the responses.
+
+    The requests run from ``from_slot`` (default: the smallest stored slot) to the
+    largest stored slot. ``fetch`` takes them (slot, url, request_url) and returns rows
+    of ``relay_responses``; by default it asks the relays. Answers are stored before
+    anything reads them, failed ones included, so none is fetched twice in a run, and
+    a later run asks only for what is still missing. Returns this run's answers.
+    """
+    t = _tables(spark, warehouse)
+    responses = t.read_or_empty(S.RELAY_RESPONSES)
+    first, last = t.slot_bounds(S.RELAY_RESPONSES)
+    requests = C.backfill_requests(spark, t.relays(), responses, first if from_slot is None else from_slot, last)
+    sinks.overwrite(fetch(requests), warehouse, S.BACKFILLED)
+    answers = read_table(spark, warehouse, S.BACKFILLED)
+    sinks.append(answers, warehouse, S.RELAY_RESPONSES)
+    return answers
+
+
+def ingest_delivered_payloads(spark: SparkSession, warehouse: str, answers: DataFrame) -> DataFrame:
+    """Store each delivered block of ``answers`` (rows like ``relay_responses``) once per slot and relay.
+
+    What is stored stays, so the same or overlapping answers add nothing. Unusable
+    objects and failed requests of this run are reported in tables of their own.
+    Returns ``delivered_payloads``.
+    """
+    t = _tables(spark, warehouse)
+    objects = P.payload_objects(answers)
+    sinks.overwrite(objects.where("reason is not null"), warehouse, S.REJECTED_PAYLOADS)
+    sinks.overwrite(I.failed_requests(answers), warehouse, S.FAILED_PAYLOADS)
+    stored = t.read_or_empty(S.DELIVERED).select("slot", "url")
+    sinks.append(P.delivered_blocks(objects).join(stored, ["slot", "url"], "left_anti"), warehouse, S.DELIVERED)
+    return t.delivered()
+
+
+def compact_bids(spark: SparkSession, warehouse: str, file_mb: int = 256) -> DataFrame:
+    """Rewrite the days of ``builder_bids`` that lie in many small files; the rows stay as they are.
+
+    A day is rewritten if it has more than twice the files that ``file_mb`` would need.
+    The new files are complete before Spark puts them in place of the old ones.
+    Returns the table.
+    """
+    t = _tables(spark, warehouse)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(t.path(S.BUILDER_BIDS))
+    if BUCKET not in files.columns:
+        sinks.staged_overwrite(spark, t.bids(), warehouse, S.BUILDER_BIDS)
+        return _tables(spark, warehouse).bids()
+    needed = F.ceil(F.sum("length") / (file_mb << 20))
+    days = files.groupBy(BUCKET).agg(F.count("*").alias("n"), needed.alias("needed")).where("n > 2 * needed").select(BUCKET)
+    scattered = [row[BUCKET] for row in days.collect()]
+    if scattered:
+        day = F.col(BUCKET)
+        chosen = day.isin([d for d in scattered if d is not None]) | (day.isNull() if None in scattered else F.lit(False))
+        rows = conform(spark.read.parquet(t.path(S.BUILDER_BIDS)).where(chosen), S.BUILDER_BIDS)
+        sinks.staged_replace_buckets(spark, rows, warehouse, S.BUILDER_BIDS)
+    return _tables(spark, warehouse).bids()
+
+
 # ---------------------------------------------------------------- registry
 
 

@@ -579,3 +579,43 @@ def relay_propagation(spark: SparkSession, root: str) -> DataFrame:
     from bidscope.operators import bid_stats as B
 
     return B.relay_propagation(_tables(spark, root).bids())
+
+
+# ------------------------------------------------------- runs and competition
+
+
+def builder_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of slots in which a known builder stayed silent while others bid."""
+    from bidscope.operators import runs
+
+    return runs.builder_outages(_tables(spark, root).best_bids())
+
+
+def proposer_registration(spark: SparkSession, root: str) -> DataFrame:
+    """The relays that each proposer fee recipient appears registered with, over time."""
+    from bidscope.operators import ingest, runs
+
+    responses = _tables(spark, root).responses()
+    return runs.proposer_registration(responses, ingest.parse_responses(responses))
+
+
+def auction_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every moment at which a slot's leading bid rose."""
+    from bidscope.operators import competition
+
+    return competition.auction_timeline(_tables(spark, root).bids())
+
+
+def builder_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Every two builders compared over the slots where both bid."""
+    from bidscope.operators import competition
+
+    return competition.builder_head_to_head(_tables(spark, root).bids())
+
+
+def market_report(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered blocks and market shares by day, relay and builder entity."""
+    from bidscope.operators import competition
+
+    t = _tables(spark, root)
+    return competition.market_report(t.delivered(), t.names())

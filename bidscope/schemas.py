@@ -102,6 +102,11 @@ INGEST_RUNS = "ingest_runs"
 REGISTRY_LOG = "registry_scanned_files"
 UNIQUE_BIDS = "unique_bids"
 PENDING_BEST = "pending_best"
+DASHBOARD = "live_dashboard"
+BACKFILLED = "backfill_answers"
+REJECTED_PAYLOADS = "rejected_payloads"
+FAILED_PAYLOADS = "failed_payload_requests"
+LATE_BIDS = "late_bid_counts"
 
 REJECTED_SCHEMA = T.StructType(
     [
@@ -124,6 +129,27 @@ FAILED_SCHEMA = T.StructType(
 DISTINCT_BIDS_SCHEMA = T.StructType(
     BIDS_SCHEMA.fields + [T.StructField("n_copies", T.LongType())]
 )
+DASHBOARD_SCHEMA = T.StructType(
+    [
+        T.StructField("slot", T.LongType()),
+        T.StructField("slot_start", T.TimestampType()),
+        T.StructField("n_bids", T.LongType()),
+        T.StructField("n_builders", T.LongType()),
+        T.StructField("top_builder", T.StringType()),
+        T.StructField("top_eth", ETH),
+        T.StructField("winner", T.StringType()),
+        T.StructField("winner_eth", ETH),
+    ]
+)
+LATE_BIDS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("n_bids", T.LongType()),
+        T.StructField("n_late", T.LongType()),
+        T.StructField("first_late_slot", T.LongType()),
+        T.StructField("last_late_slot", T.LongType()),
+    ]
+)
 INGEST_LOG_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
 
 SCHEMAS = {
@@ -142,6 +168,11 @@ SCHEMAS = {
     REGISTRY_LOG: INGEST_LOG_SCHEMA,
     UNIQUE_BIDS: BIDS_SCHEMA,
     PENDING_BEST: BEST_BIDS_SCHEMA,
+    DASHBOARD: DASHBOARD_SCHEMA,
+    BACKFILLED: RESPONSES_SCHEMA,
+    REJECTED_PAYLOADS: REJECTED_SCHEMA,
+    FAILED_PAYLOADS: FAILED_SCHEMA,
+    LATE_BIDS: LATE_BIDS_SCHEMA,
 }
 
 # Fields of one bid object in a relay's JSON answer. Every field is read as

@@ -164,7 +164,7 @@ class Tables:
         return self.read(S.RELAY_RESPONSES)
 
     def bids(self, **kw) -> DataFrame:
-        return self.read(S.BUILDER_BIDS, **kw)
+        return self.read_or_empty(S.BUILDER_BIDS, **kw)
 
     def registry(self) -> DataFrame:
         return self.read_or_empty(S.REGISTRY)

@@ -42,7 +42,6 @@ from bidscope.streaming.common import (
 from bidscope.streaming.registry import add_unseen_keys
 
 PENDING = S.PENDING_BEST
-LATE = "late_bid_counts"
 
 
 def _start_cursor(spark: SparkSession, warehouse: str, checkpoint: str) -> int | None:
@@ -179,7 +178,6 @@ def stream_best_bids(
             stats = rows.agg(
                 F.min(F.when(is_live, F.col("slot"))).alias("touched_min"),
                 F.max(F.when(is_live, F.col("slot"))).alias("live_max"),
-                F.count(F.when(~is_live, F.lit(1))).alias("n_late"),
             ).first()
             live = rows.where(is_live)
             partial = live.groupBy("slot", "builder_pubkey", "url").agg(
@@ -188,8 +186,13 @@ def stream_best_bids(
                 )
             )
             sinks.append(partial, checkpoint, PENDING)
-            late = spark.createDataFrame([(batch_id, stats["n_late"])], "batch_id long, n_late long")
-            late.write.mode("append").parquet(sinks.table_path(warehouse, LATE))
+            # A batch that runs again replaces its own counts.
+            late_slot = F.when(F.col("slot").isNotNull() & ~is_live, F.col("slot"))
+            late = batch.agg(
+                F.count("*").alias("n_bids"), F.count(late_slot).alias("n_late"),
+                F.min(late_slot).alias("first_late_slot"), F.max(late_slot).alias("last_late_slot"),
+            )
+            late.where("n_bids > 0").write.mode("overwrite").parquet(f"{sinks.table_path(warehouse, S.LATE_BIDS)}/batch_id={batch_id}")
             new_keys = _batch_new_keys(spark, checkpoint, batch_id, batch, warehouse)
             seen_lo, newest = _seen_span(spark, checkpoint, stats["touched_min"], stats["live_max"])
             settle(spark, warehouse, checkpoint, start, new_keys, stats["touched_min"], seen_lo, newest)
@@ -262,11 +265,16 @@ def stream_settled_best_bids(
     return run(writer, available_now)
 
 
+def late_bids_by_batch(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per micro-batch that read any bids: how many, how many came too late, and the slots to replay for them.
+
+    A bid is late if its slot is at or below the stream's start cursor.
+    """
+    if not Tables(spark, warehouse).exists(S.LATE_BIDS):
+        return spark.createDataFrame([], S.LATE_BIDS_SCHEMA)
+    return spark.read.schema(S.LATE_BIDS_SCHEMA).parquet(sinks.table_path(warehouse, S.LATE_BIDS)).select(S.LATE_BIDS_SCHEMA.fieldNames())
+
+
 def late_bid_count(spark: SparkSession, warehouse: str) -> int:
     """Bids the stream left out because their slot was at or below its start cursor."""
-    path = sinks.table_path(warehouse, LATE)
-    t = Tables(spark, warehouse)
-    if not t.exists(LATE):
-        return 0
-    logged = spark.read.parquet(path).dropDuplicates(["batch_id"])
-    return int(logged.agg(F.sum("n_late").alias("n")).first()["n"] or 0)
+    return int(late_bids_by_batch(spark, warehouse).agg(F.sum("n_late").alias("n")).first()["n"] or 0)

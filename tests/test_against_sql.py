@@ -56,6 +56,10 @@ REPORTS = {
     "relay_gaps": reports.relay_gaps,
     "refetch_changes": reports.refetch_changes,
     "relay_disagreement": reports.relay_disagreement,
+    "builder_outages": reports.builder_outages,
+    "auction_timeline": reports.auction_timeline,
+    "builder_head_to_head": reports.builder_head_to_head,
+    "market_report": reports.market_report,
     "ingest_relay_responses": reports.ingest_preview,
     "dedupe_bids": reports.dedupe_bids_preview,
     "dedupe_best_bids": reports.dedupe_best_bids_preview,
@@ -76,6 +80,7 @@ JOBS = {
     "dedupe_best_bids": jobs.dedupe_best_bids,
     "ingest_and_process": jobs.ingest_and_process,
     "ingest_relay_responses": jobs.ingest_relay_responses,
+    "compact_bids": jobs.compact_bids,
 }
 
 
@@ -90,7 +95,7 @@ def scales(data_dir):
 def test_every_statement_has_a_query():
     assert set(names()) <= set(REPORTS) | set(JOBS) | {
         "stream_ingest", "stream_registry", "stream_best_bids", "stream_relay_coverage",
-        "stream_dedupe_bids",
+        "stream_dedupe_bids", "live_dashboard", "ingest_delivered_payloads",
     }
 
 
