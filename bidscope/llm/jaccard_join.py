@@ -27,6 +27,7 @@ from bidscope.llm.storage import saved, written
 BLOCK_SHINGLES = 1_000_000
 LEAST_SHINGLES = 1000  # a small document counts as so many, which bounds the documents of a block
 PIVOTS = 16
+SMALL = 200_000  # so many rows of five numbers are sent to every task; more are joined by a shuffle
 
 
 def size_classes(percent: int) -> list[int]:
@@ -248,6 +249,8 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     wanted = slim.where("row = first").join(groups, "row").select("doc_id", "text_hash", "row", "group", F.col("n_shingles").alias("n"))
     alone = wanted.groupBy("group").count().where("count = 1").select("group")
     wanted = saved(wanted.join(alone, "group", "left_anti"))
+    if wanted.count() <= SMALL:
+        wanted = F.broadcast(wanted)
 
     @F.pandas_udf("binary")
     def shingles(texts: pd.Series) -> pd.Series:
