@@ -63,48 +63,69 @@ def slice_signatures(shingles: np.ndarray, percent: int, bounds: list[int]) -> l
     return found
 
 
-def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """A row for each document: row number, ids, size and digest of its set, and its signatures."""
-    bounds = size_classes(percent)
+def _set_id(shingles: np.ndarray) -> bytes:
+    return blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
+def _described(docs: DataFrame, n: int) -> DataFrame:
+    """A row for each document: row number, ids, size and digest of its set, and a short key of it."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small_batches(batches):
             sets = [shingle_set(text, n) for text in batch.pop("text")]
-            slices = [slice_signatures(s, percent, bounds) if len(s) else [] for s in sets]
-            yield batch.assign(
-                n_shingles=[len(s) for s in sets],
-                set_id=[blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                signatures=[[names.view(np.int64) for names, _ in found] for found in slices],
-                spare=[[spare for _, spare in found] for found in slices],
-            )
+            yield batch.assign(n_shingles=[len(s) for s in sets], set_id=[_set_id(s) for s in sets])
+
+    return (
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+        .mapInPandas(describe, "doc_id long, text_hash long, n_shingles long, set_id binary")
+        .withColumn("key", F.xxhash64("set_id"))
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+
+
+def _slices(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """(key, class, spare, signature) for the slices of every set, once in each task however many copies it holds."""
+    bounds = size_classes(percent)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = {_set_id(np.zeros(0, np.uint64))}
+        for batch in small_batches(batches):
+            found = []
+            for shingles in (shingle_set(text, n) for text in batch["text"]):
+                set_id = _set_id(shingles)
+                if set_id not in seen:
+                    seen.add(set_id)
+                    signatures = slice_signatures(shingles, percent, bounds)
+                    found += [(set_id, i, spare, names.view(np.int64)) for i, (names, spare) in enumerate(signatures)]
+            yield pd.DataFrame(found, columns=["set_id", "class", "spare", "names"])
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
-        describe, "doc_id long, text_hash long, n_shingles long, set_id binary, signatures array<array<long>>, spare array<int>"
-    ).withColumn("row", F.monotonically_increasing_id())
+    sets = docs.select("text").mapInPandas(cut, "set_id binary, class int, spare int, names array<long>")
+    return sets.select(F.xxhash64("set_id").alias("key"), "class", "spare", F.explode("names").alias("signature"))
 
 
-def _candidate_groups(described: DataFrame) -> DataFrame:
-    """(row, group) of the documents that share a slice with another one, directly or through others.
+def _candidate_groups(slices: DataFrame) -> DataFrame:
+    """(key, group) of the sets that share a slice with another one, directly or through others.
 
-    Each document leaves out the slices it can spare, the most frequent first:
-    those hold nothing but a passage that many unrelated documents quote.
+    Each set leaves out the slices it can spare, the most frequent first: those
+    hold nothing but a passage that many unrelated documents quote. Two sets with
+    the same key come into the same group, where their shingles tell them apart.
     """
-    classes = described.select("row", "spare", F.posexplode("signatures").alias("class", "names"))
-    slices = classes.select("row", "class", F.element_at("spare", F.col("class") + 1).alias("spare"), F.explode("names").alias("signature"))
-    # Nearly all slices occur once. One shuffle brings equal ones together, and only shared ones go on.
-    uses = F.count("*").over(Window.partitionBy("signature"))
-    frequent_first = Window.partitionBy("row", "class").orderBy(F.desc("uses"), "signature")
+    # Nearly all slices belong to one set. One shuffle brings equal ones together, and only shared ones go on.
+    users = Window.partitionBy("signature")
+    frequent_first = Window.partitionBy("key", "class").orderBy(F.desc("uses"), "signature")
     kept = (
-        slices.withColumn("uses", uses)
-        .where("uses > 1")
-        .withColumn("place", F.row_number().over(frequent_first))
+        slices.withColumn("uses", F.count("*").over(users))
+        .withColumn("least", F.min("key").over(users))
+        .withColumn("largest", F.max("key").over(users))
+        .where("least < largest")
+        .withColumn("place", F.dense_rank().over(frequent_first))
         .where("place > spare")
-        .select("row", "signature")
+        .select("key", "signature")
     )
     with written(kept, "slices") as kept:
-        first = kept.groupBy("signature").agg(F.min("row").alias("a"))
-        edges = saved(kept.join(first, "signature").where("row > a").select("a", F.col("row").alias("b")).distinct())
-    return connected_components(edges).select(F.col("id").alias("row"), F.col("component_id").alias("group"))
+        first = kept.groupBy("signature").agg(F.min("key").alias("a"))
+        edges = saved(kept.join(first, "signature").where("key > a").select("a", F.col("key").alias("b")).distinct())
+    return connected_components(edges).select(F.col("id").alias("key"), F.col("component_id").alias("group"))
 
 
 def distances(sets: list[np.ndarray], others: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -240,13 +261,12 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     ones, link with nothing; a null doc_id counts as the largest. Other columns
     are ignored.
     """
-    with written(_described(docs, n, percent), "shingles") as described:
-        slim = saved(described.drop("signatures", "spare"))
-        groups = _candidate_groups(described)
+    slim = saved(_described(docs, n))
+    groups = _candidate_groups(_slices(docs, n, percent))
     # Documents with the same set are one from here on; only sets that share slices are built again.
     sets = slim.where("n_shingles > 0").groupBy("set_id").agg(F.min("row").alias("first"))
     slim = saved(slim.join(sets, "set_id", "left").withColumn("first", F.coalesce("first", "row")))
-    wanted = slim.where("row = first").join(groups, "row").select("doc_id", "text_hash", "row", "group", F.col("n_shingles").alias("n"))
+    wanted = slim.where("row = first").join(groups, "key").select("doc_id", "text_hash", "row", "group", F.col("n_shingles").alias("n"))
     alone = wanted.groupBy("group").count().where("count = 1").select("group")
     wanted = saved(wanted.join(alone, "group", "left_anti"))
     if wanted.count() <= SMALL:
