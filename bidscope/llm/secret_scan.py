@@ -25,7 +25,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = ("password", "passwd", "secret", "token", "api", "credential", "bearer", "private", "auth", "signature")
-CANDIDATE = re.compile(r"(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LETTER = re.compile("[A-Za-z]")
+DIGIT = re.compile("[0-9]")
 REACH = 60
 AROUND = 200
 #: Parts of names that programs and settings use again and again.
@@ -52,7 +54,9 @@ class Novelty:
 def _blocks(text: str) -> Iterator[list[re.Match[str]]]:
     """The candidates of a text, those with only white space between them together."""
     block: list[re.Match[str]] = []
-    for m in CANDIDATE.finditer(text):
+    for m in RUN.finditer(text):
+        if not (LETTER.search(m[0]) and DIGIT.search(m[0])):
+            continue
         if block and not text[block[-1].end() : m.start()].isspace():
             yield block
             block = []
@@ -104,6 +108,9 @@ def scan_secrets(docs: DataFrame, least_novelty: float = 0.75) -> DataFrame:
     that the fixed patterns find) and spans for each row of ``docs``. A span reads
     ``kind:start:end`` in code points, end exclusive; spans are sorted by start and
     joined by commas. Other columns are ignored.
+
+    Compression judges strings of 16 characters or more with both a letter and a
+    digit, if a sensitive word stands within 60 characters of their block.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
