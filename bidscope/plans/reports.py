@@ -351,6 +351,22 @@ def winner_timing(spark: SparkSession, root: str) -> DataFrame:
     return A.winner_timing(t.delivered(), t.bids())
 
 
+def proposer_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Which proposers wait past their slot's start before choosing a block, and what the wait earned."""
+    from bidscope.operators import auction as A
+
+    t = _tables(spark, root)
+    return A.proposer_delays(t.delivered(), t.bids())
+
+
+def relay_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Relays in the order in which a proposer should register with them."""
+    from bidscope.operators import relay_choice
+
+    t = _tables(spark, root)
+    return relay_choice.relay_selection(t.bids(), t.relays())
+
+
 def builder_win_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per builder: slots bid, slots won, win rate."""
     from bidscope.operators import auction as A

@@ -17,6 +17,7 @@ REPORTS = {
     "winner_vs_builder": reports.winner_vs_builder,
     "winner_vs_top_bid": reports.winner_vs_top_bid,
     "winner_timing": reports.winner_timing,
+    "proposer_delays": reports.proposer_delays,
     "builder_win_rate": reports.builder_win_rate,
     "timely_best_bids": reports.timely_best_bids,
     "named_builders": reports.named_builders,
