@@ -43,23 +43,23 @@ def slice_signatures(shingles: np.ndarray, percent: int, bounds: list[int]) -> l
 
     Linked sets of a class differ in at most ``most`` shingles, so they agree on
     all but so many slices. If each leaves out fewer than the rest, by an order
-    that both share, they still agree on one. Slices of fewer than two shingles
-    say little and go first.
+    that both share, they still agree on one. Empty slices say nothing and go
+    first; which others go is up to how many sets hold them.
     """
     found = []
     own = int(np.searchsorted(bounds, len(shingles)))
     for size_class in (own, own + 1):
         most = 2 * bounds[size_class] * (100 - percent) // (100 + percent)
-        slices = most + most // 2 + 2
+        slices = most + most // 4 + 4
         at = (mixed(shingles) % np.uint64(slices)).astype(np.int64)
         order = np.argsort(at, kind="stable")
         counts = np.bincount(at, minlength=slices)
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles[order] + np.uint64(1)), dtype=np.uint64)])
         ends = np.cumsum(counts)
         names = mixed(mixed(sums[ends] - sums[ends - counts]) + np.arange(slices, dtype=np.uint64) + np.uint64(size_class << 40))
-        weakest_first = np.lexsort((names, np.minimum(counts, 2)))
-        out = min(slices - most - 1, int((counts < 2).sum()))
-        found.append((names[weakest_first[out:]], slices - most - 1 - out))
+        empty_first = np.lexsort((names, counts > 0))
+        out = min(slices - most - 1, int((counts == 0).sum()))
+        found.append((names[empty_first[out:]], slices - most - 1 - out))
     return found
 
 
