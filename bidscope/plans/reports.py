@@ -635,3 +635,11 @@ def market_report(spark: SparkSession, root: str) -> DataFrame:
 
     t = _tables(spark, root)
     return competition.market_report(t.delivered(), t.names())
+
+
+def builder_operators(spark: SparkSession, root: str) -> DataFrame:
+    """Every builder key with the operator it belongs to, by common blocks and names."""
+    from bidscope.operators import builder_links
+
+    t = _tables(spark, root)
+    return builder_links.builder_operators(t.bids(), t.names())

@@ -61,6 +61,7 @@ REPORTS = {
     "auction_timeline": reports.auction_timeline,
     "builder_head_to_head": reports.builder_head_to_head,
     "market_report": reports.market_report,
+    "builder_operators": reports.builder_operators,
     "ingest_relay_responses": reports.ingest_preview,
     "dedupe_bids": reports.dedupe_bids_preview,
     "dedupe_best_bids": reports.dedupe_best_bids_preview,
