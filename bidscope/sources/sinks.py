@@ -24,6 +24,16 @@ from bidscope.sources.tables import BUCKET, SLOTS_PER_BUCKET, bucket_of, conform
 # Tables partitioned by slot bucket when written by this package.
 BUCKETED = {S.BUILDER_BIDS, S.BEST_BIDS, S.DISTINCT_BIDS, S.UNIQUE_BIDS, S.PENDING_BEST}
 
+# A relay's answer can be many megabytes long. By default Parquet looks at the size of
+# what it buffers only after a hundred rows or more; for these tables it looks at each row.
+# Small row groups also bound what a reader decodes at once.
+LARGE_ROWS = {S.RELAY_RESPONSES, S.BACKFILLED}
+LARGE_ROW_OPTIONS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.block.size": str(16 << 20),
+}
+
 
 def _prepared(df: DataFrame, name: str) -> DataFrame:
     out = conform(df, name)
@@ -38,6 +48,8 @@ def _prepared(df: DataFrame, name: str) -> DataFrame:
 
 def _writer(df: DataFrame, name: str, mode: str):
     w = df.write.mode(mode)
+    if name in LARGE_ROWS:
+        w = w.options(**LARGE_ROW_OPTIONS)
     if name in BUCKETED:
         w = w.partitionBy(BUCKET)
     return w
@@ -134,10 +146,7 @@ def stage_rows(spark: SparkSession, df: DataFrame, name: str, stage: str) -> Non
     jvm, _, fs = _fs(spark, stage)
     if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{stage}/_SUCCESS")):
         return
-    writer = _prepared(df, name).write.mode("overwrite")
-    if name in BUCKETED:
-        writer = writer.partitionBy(BUCKET)
-    writer.parquet(stage)
+    _writer(_prepared(df, name), name, "overwrite").parquet(stage)
 
 
 def append_once(spark: SparkSession, df: DataFrame, root: str, name: str, stage: str, tag: str) -> list[str]:

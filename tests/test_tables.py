@@ -1,7 +1,14 @@
 """Stored-table layout: bucketed writes, bucket-pruned bounds, incremental registry refresh."""
 
+import glob
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
 from bidscope import schemas as S
 from bidscope.plans import jobs
+from bidscope.session import few_rows_at_once
 from bidscope.sources import sinks
 from bidscope.sources.tables import Tables, bucket_numbers, slot_bounds
 
@@ -76,3 +83,25 @@ def test_ingest_rerun_after_lost_log_adds_nothing(spark, data_dir):
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
     jobs.ingest_relay_responses(spark, wh)
     assert Tables(spark, wh).bids().count() == n
+
+
+@pytest.mark.parametrize("name", [S.RELAY_RESPONSES, S.BACKFILLED])
+def test_large_answers_are_written_in_small_row_groups(spark, name):
+    # Made-up text of a megabyte in each row.
+    text = F.expr("array_join(transform(sequence(1, 16384), x -> sha2(cast(x * 100 + id as string), 256)), '')")
+    rows = spark.range(0, 40, 1, 1).select(
+        F.col("id").alias("slot"), F.lit("r1").alias("url"), F.lit(200).alias("status_code"), text.alias("body"), F.current_timestamp().alias("fetched_at")
+    )
+    wh = new_warehouse(spark, {name: rows})
+    (file,) = glob.glob(f"{wh}/{name}.parquet/*.parquet")
+    meta = pq.ParquetFile(file).metadata
+    assert meta.num_rows == 40
+    assert max(meta.row_group(i).total_byte_size for i in range(meta.num_row_groups)) < 32 << 20
+
+
+def test_few_rows_are_decoded_at_once_only_within_the_block(spark):
+    key = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(key)
+    with few_rows_at_once(spark, 3):
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key) == before
