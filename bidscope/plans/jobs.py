@@ -35,7 +35,7 @@ from bidscope.operators import ingest as I
 from bidscope.operators import payloads as P
 from bidscope.operators import quality as Q
 from bidscope.operators import registry as R
-from bidscope.session import use_utc
+from bidscope.session import few_rows_at_once, use_utc
 from bidscope.sources import sinks
 from bidscope.sources.relay_http import scan_relays
 from bidscope.sources.tables import BUCKET, Tables, conform, read_table, table_path
@@ -176,9 +176,10 @@ def backfill_run(
     responses = t.read_or_empty(S.RELAY_RESPONSES)
     first, last = t.slot_bounds(S.RELAY_RESPONSES)
     requests = C.backfill_requests(spark, t.relays(), responses, first if from_slot is None else from_slot, last)
-    sinks.overwrite(fetch(requests), warehouse, S.BACKFILLED)
-    answers = read_table(spark, warehouse, S.BACKFILLED)
-    sinks.append(answers, warehouse, S.RELAY_RESPONSES)
+    with few_rows_at_once(spark):
+        sinks.overwrite(fetch(requests), warehouse, S.BACKFILLED)
+        answers = read_table(spark, warehouse, S.BACKFILLED)
+        sinks.append(answers, warehouse, S.RELAY_RESPONSES)
     return answers
 
 
