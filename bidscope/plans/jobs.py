@@ -60,12 +60,13 @@ def write_ingested(
 
     Accepted bids are appended to ``builder_bids`` (created if absent),
     refused objects to ``rejected_bids`` and unusable responses to
-    ``failed_requests``. The parsed objects are persisted for the two writes
-    that need them; a lost executor's blocks are recomputed from the input.
+    ``failed_requests``. The parsed objects are kept on disk for the two writes
+    that need them, so a large backlog takes no memory; a lost executor's blocks
+    are recomputed from the input.
     With a ``stage`` folder and ``tag`` (a micro-batch), each output is
     appended at most once (:func:`bidscope.sources.sinks.append_once`).
     """
-    objects = I.bid_objects(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    objects = I.bid_objects(responses).persist(StorageLevel.DISK_ONLY)
     # The bids come last: a run that breaks off before them leaves their table as it was.
     outputs = [
         (I.rejected_bids(objects), S.REJECTED),
