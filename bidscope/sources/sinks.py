@@ -6,8 +6,9 @@ no partial rows in the table. Tables that grow with the slots are written
 partitioned by ``slot_bucket`` and sorted by slot within each file, which
 keeps slot-range reads cheap at any size.
 
-A rewrite that reads the table it replaces (deduplication, replay of a slot
-range) first writes the new contents to a staging path under the cluster's
+A replay of a slot range replaces only its buckets; Spark keeps the old files
+until the new ones are complete. A rewrite of a whole table that it also reads
+(deduplication) first writes the new contents to a staging path under the cluster's
 shared checkpoint folder, then overwrites the target from that copy. The
 staging copy is made by the same call and removed after the overwrite.
 """
@@ -89,19 +90,12 @@ def staged_replace_buckets(
 ) -> None:
     """Overwrite only the slot buckets present in ``df`` (dynamic partition overwrite).
 
-    ``df`` must hold the complete new contents of every bucket it touches.
+    ``df`` must hold the complete new contents of every bucket it touches, and
+    may read them: Spark stages the new files and takes the old ones away only
+    when all are complete.
     """
-    stage = scratch_path(spark, f"stage-{name}")
-    _prepared(df, name).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage).drop(BUCKET)
-    (
-        _prepared(staged, name)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path(root, name))
-    )
-    remove_own_path(spark, stage)
+    writer = _writer(_prepared(df, name), name, "overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(root, name))
 
 
 def slot_buckets_between(first_slot: int, last_slot: int):

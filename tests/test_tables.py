@@ -105,3 +105,15 @@ def test_few_rows_are_decoded_at_once_only_within_the_block(spark):
     with few_rows_at_once(spark, 3):
         assert spark.conf.get(key) == "3"
     assert spark.conf.get(key) == before
+
+
+def test_days_are_replaced_from_themselves_without_another_copy(spark, monkeypatch):
+    wh = new_warehouse(spark, {S.BUILDER_BIDS: bids_df(spark, [bid(s, "A", 1, "r1") for s in (5, 6, 7300)])})
+
+    def fail(*args):
+        raise AssertionError("copied")
+
+    monkeypatch.setattr(sinks, "scratch_path", fail)
+    day = Tables(spark, wh).bids(last_slot=7199)
+    sinks.staged_replace_buckets(spark, day.where("slot = 5"), wh, S.BUILDER_BIDS)
+    assert sorted(r["slot"] for r in Tables(spark, wh).bids().collect()) == [5, 7300]
