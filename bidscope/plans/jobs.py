@@ -367,9 +367,12 @@ def full_refresh(spark: SparkSession, warehouse: str) -> DataFrame:
 # ----------------------------------------------------------------- quality
 
 
-def dedupe_bids(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Write ``distinct_bids``: each distinct raw bid row once, with its copy count."""
-    t = _tables(spark, warehouse)
+def dedupe_bids(spark: SparkSession, warehouse: str, source: str | None = None) -> DataFrame:
+    """Write ``distinct_bids``: each distinct raw bid row once, with its copy count.
+
+    ``source`` is the folder whose ``builder_bids`` are read (default: the warehouse).
+    """
+    t = _tables(spark, source or warehouse)
     sinks.overwrite(Q.dedupe_bids(t.bids()), warehouse, S.DISTINCT_BIDS)
     return _tables(spark, warehouse).read(S.DISTINCT_BIDS)
 

@@ -23,7 +23,11 @@ from bidscope.session import scratch_path
 from bidscope.sources.tables import BUCKET, SLOTS_PER_BUCKET, bucket_of, conform, table_path
 
 # Tables partitioned by slot bucket when written by this package.
-BUCKETED = {S.BUILDER_BIDS, S.BEST_BIDS, S.DISTINCT_BIDS, S.UNIQUE_BIDS, S.PENDING_BEST}
+BUCKETED = {S.BUILDER_BIDS, S.BEST_BIDS, S.UNIQUE_BIDS, S.PENDING_BEST}
+
+# Rewritten as a whole by an aggregation that has just dealt out the rows. Gathering them by
+# bucket would move them all once more; sorted files let slot-range reads skip pages as well.
+SORTED = {S.DISTINCT_BIDS}
 
 # A relay's answer can be many megabytes long. By default Parquet looks at the size of
 # what it buffers only after a hundred rows or more; for these tables it looks at each row.
@@ -36,10 +40,14 @@ LARGE_ROW_OPTIONS = {
 }
 
 
-def _prepared(df: DataFrame, name: str) -> DataFrame:
+def _prepared(df: DataFrame, name: str, gathered: bool = False) -> DataFrame:
     out = conform(df, name)
+    if name in SORTED:
+        out = out.sortWithinPartitions("slot")
     if name in BUCKETED:
         out = out.withColumn(BUCKET, bucket_of("slot"))
+        if gathered:
+            return out.sortWithinPartitions(BUCKET, "slot")
         # Gathered by bucket, the number of files follows the data and not tasks
         # times buckets; adaptive execution splits large buckets over several tasks.
         # Slot-ordered row groups let the Parquet reader skip inside a bucket.
@@ -56,9 +64,12 @@ def _writer(df: DataFrame, name: str, mode: str):
     return w
 
 
-def append(df: DataFrame, root: str, name: str) -> None:
-    """Append ``df`` to table ``name`` under ``root``, creating it if absent."""
-    _writer(_prepared(df, name), name, "append").parquet(table_path(root, name))
+def append(df: DataFrame, root: str, name: str, gathered: bool = False) -> None:
+    """Append ``df`` to table ``name`` under ``root``, creating it if absent.
+
+    ``gathered`` says that each partition of ``df`` already holds a range of slots.
+    """
+    _writer(_prepared(df, name, gathered), name, "append").parquet(table_path(root, name))
 
 
 def overwrite(df: DataFrame, root: str, name: str) -> None:

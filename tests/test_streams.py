@@ -6,7 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from bidscope import schemas as S
+from bidscope.operators import quality as Q
 from bidscope.plans import jobs, reports
+from bidscope.sources import sinks
 from bidscope.sources.tables import Tables, read_table
 from bidscope.streaming import best_bids as SB
 from bidscope.streaming import coverage as SC
@@ -161,3 +163,12 @@ def test_best_bid_settle_is_idempotent(spark, data_dir):
     SB.settle(spark, wh, ckpt, start, [key], None, seen_lo, newest)
     SB.settle(spark, wh, ckpt, start, [key], seen_lo, seen_lo, newest)
     assert rows_of_spark(Tables(spark, wh).best_bids()) == before
+
+
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_stored_bids_move_once_to_be_deduplicated(spark, data_dir):
+    bids = read_table(spark, root01(data_dir), S.BUILDER_BIDS)
+    assert exchanges(sinks._prepared(Q.dedupe_bids(bids), S.DISTINCT_BIDS)) == 1
