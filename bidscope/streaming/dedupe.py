@@ -1,12 +1,10 @@
 """Dropping repeated rows from the bid stream.
 
-Each micro-batch is first reduced to its distinct rows by an aggregation over
-all 13 columns (map-side partial aggregation, so a row repeated very many
-times is collapsed per task before the shuffle). The distinct rows are then
-anti-joined, null-safely on all columns, against the output table restricted
-to the slot buckets the batch touches, and the rest is appended. The output
-table is the dedupe state: re-running a batch after a restart finds its rows
-already there and appends nothing.
+The output table is the dedupe state. Each micro-batch is put together with the
+stored rows of its slots, and one aggregation over all 13 columns keeps each row
+that is not stored yet, once. Rows are dealt out by ranges of slots, so they move
+once and already lie as the table stores them. Re-running a batch after a
+restart finds its rows there and appends nothing.
 """
 
 from __future__ import annotations
@@ -22,22 +20,29 @@ from bidscope.streaming.common import file_stream, run
 OUTPUT = S.UNIQUE_BIDS
 
 
+def unseen_rows(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of ``batch`` that ``stored`` lacks; nulls equal nulls."""
+    rows = batch.select(*S.BID_COLUMNS, F.lit(False).alias("known"))
+    if stored is not None:
+        # Equal rows have equal slots, so most of what is stored stays where it is.
+        slots = batch.select(F.col("slot").alias("touched")).distinct()
+        near = stored.join(F.broadcast(slots), F.col("slot").eqNullSafe(F.col("touched")), "left_semi")
+        rows = rows.unionByName(near.select(*S.BID_COLUMNS, F.lit(True).alias("known")))
+    dealt = rows.repartitionByRange("slot", "block_hash")
+    return dealt.groupBy(*S.BID_COLUMNS).agg(F.bool_or("known").alias("known")).where("not known").drop("known")
+
+
 def append_unseen_rows(spark: SparkSession, batch: DataFrame, warehouse: str, name: str) -> None:
-    distinct = batch.select(S.BID_COLUMNS).distinct()
     t = Tables(spark, warehouse)
-    if not t.exists(name):
-        sinks.append(distinct, warehouse, name)
-        return
-    # Only the days that the batch touches are read; an old row does not bring in all days since.
-    touched = [r[0] for r in distinct.select(sinks.bucket_of("slot")).distinct().collect()]
-    bucket = F.col("slot_bucket")
-    stored = spark.read.parquet(t.path(name)).where(
-        bucket.isin([b for b in touched if b is not None]) | bucket.isNull()
-    )
-    stored = stored.select(S.BID_COLUMNS)
-    cond = [distinct[c].eqNullSafe(stored[c]) for c in S.BID_COLUMNS]
-    fresh = distinct.join(stored, cond, "left_anti")
-    sinks.append(fresh, warehouse, name)
+    stored = None
+    if t.exists(name):
+        # Only the days that the batch touches are read; an old row does not bring in all days since.
+        touched = [r[0] for r in batch.select(sinks.bucket_of("slot")).distinct().collect()]
+        bucket = F.col("slot_bucket")
+        stored = spark.read.parquet(t.path(name)).where(
+            bucket.isin([b for b in touched if b is not None]) | bucket.isNull()
+        )
+    sinks.append(unseen_rows(batch, stored), warehouse, name, gathered=True)
 
 
 def stream_dedupe_bids(

@@ -172,3 +172,14 @@ def exchanges(df):
 def test_stored_bids_move_once_to_be_deduplicated(spark, data_dir):
     bids = read_table(spark, root01(data_dir), S.BUILDER_BIDS)
     assert exchanges(sinks._prepared(Q.dedupe_bids(bids), S.DISTINCT_BIDS)) == 1
+
+
+def test_arriving_bids_move_once_to_be_deduplicated(spark, data_dir):
+    bids = read_table(spark, root01(data_dir), S.BUILDER_BIDS)
+    assert exchanges(sinks._prepared(SD.unseen_rows(bids), S.UNIQUE_BIDS, gathered=True)) == 1
+
+
+def test_unseen_rows_treats_nulls_as_equal(spark):
+    made = lambda *slots: spark.createDataFrame([(s, *[None] * 12) for s in slots], S.BIDS_SCHEMA)
+    got = SD.unseen_rows(made(None, None, 1, 2, 2, 3), made(None, 1, 4))
+    assert sorted(row["slot"] for row in got.collect()) == [2, 3]
