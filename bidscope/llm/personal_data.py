@@ -7,7 +7,7 @@ overlapping ones too; gradient boosted trees judge their format and the words
 around them, and those above a calibrated threshold are reported as well.
 
 Nobody has to label data for that. The trees learn from what the fixed patterns
-find in a sample of the documents: the same strings in disguise are examples, and
+find in the documents, all of them: the same strings in disguise are examples, and
 other numbers and phrases in their place are counter-examples.
 """
 
@@ -16,12 +16,15 @@ from __future__ import annotations
 import random
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +44,8 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 
 AROUND = 40
 MOST_GROUPS = 8
+#: Thresholds are multiples of one part in so many.
+STEPS = 4096
 NUMBER = re.compile(r"[0-9](?:[\x20().\-/\[\]]{0,3}[0-9])*+")
 AT = re.compile(r"@|\x20?[(\[]\x20?at\x20?[)\]]\x20?|\x20at\x20", re.I)
 DOT = r"(?:\.|\x20?[(\[]\x20?(?:dot|\.)\x20?[)\]]\x20?|\x20dot\x20)"
@@ -184,30 +189,48 @@ def _usual_in(string: str) -> bool:
     return any((start, end) == (0, len(string)) for _, start, end in usual_forms(string))
 
 
-def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(truth, features) from each sampled document; truth is a kind, or -1 for what is none."""
+def _examples(text: str) -> Iterator[tuple[str, int, list[float]]]:
+    """(string, truth, features) of each example made of a string in a text; truth is a kind, or -1 for what is none."""
+    usual = usual_forms(text)
+    for span in proposals(text, usual):
+        if not _usual_in(text[slice(*span)]):
+            yield text[slice(*span)], -1, features(text, *span)
+    for kind, start, end in usual:
+        string, rng = text[start:end], random.Random(text[start:end])
+        before, after = text[max(0, start - AROUND) : start], text[end : end + 1]
+        for personal in (string, disguised(kind, string, rng), disguised(kind, string, rng)):
+            around, whole = before + personal + after, (len(before), len(before) + len(personal))
+            yield string, kind, features(around, *whole)
+            # A part of an address or number is not the thing itself.
+            for part in proposals(around, []):
+                if part != whole and part[0] >= whole[0]:
+                    yield string, -1, features(around, *part)
+        for other in (_harmless(kind, string, rng) for _ in range(3)):
+            if not _usual_in(other):  # by chance, some digits make a card number
+                yield string, -1, features(before + other + after, len(before), len(before) + len(other))
+
+
+def _counted_examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The examples in all texts, like ones together as far as they fit in a batch; those of every third string are held back."""
+    found: Counter[tuple[bool, int, tuple[int, ...]]] = Counter()
+
+    def counted() -> pd.DataFrame:
+        rows = [(*example, n) for example, n in found.items()]
+        found.clear()
+        return pd.DataFrame(rows, columns=["held", "truth", "features", "n"])
+
     for batch in small_batches(batches):
-        found = []
         for text in batch["text"]:
-            usual = usual_forms(text)
-            others = [span for span in proposals(text, usual) if not _usual_in(text[slice(*span)])]
-            found += [(-1, features(text, *span)) for span in others]
-            for kind, start, end in usual:
-                string, rng = text[start:end], random.Random(text[start:end])
-                before, after = text[max(0, start - AROUND) : start], text[end : end + 1]
-                for personal in (string, disguised(kind, string, rng), disguised(kind, string, rng)):
-                    around, whole = before + personal + after, (len(before), len(before) + len(personal))
-                    found.append((kind, features(around, *whole)))
-                    # A part of an address or number is not the thing itself.
-                    found += [(-1, features(around, *part)) for part in proposals(around, []) if part != whole and part[0] >= whole[0]]
-                for other in (_harmless(kind, string, rng) for _ in range(3)):
-                    found.append((-1, features(before + other + after, len(before), len(before) + len(other))))
-        yield pd.DataFrame(found, columns=["truth", "features"])
+            for string, truth, row in _examples(text):
+                found[crc32(string.encode("utf-8", "replace")) % 3 == 0, truth, tuple(map(int, row))] += 1
+                if len(found) == 10_000:
+                    yield counted()
+    yield counted()
 
 
 @dataclass
 class PersonalDataModel:
-    """Trees for each kind that the sample held, and the scores from which they are trusted."""
+    """Trees for each kind that the documents held, and the scores from which they are trusted."""
 
     trees: dict[int, BoostedTrees]
     thresholds: dict[int, float]
@@ -240,42 +263,42 @@ class PersonalDataModel:
         return list(chosen.values())
 
 
-def train_personal_data_model(
-    docs: DataFrame, documents: int = 10_000, examples: int = 40_000, false_share: float = 0.005, seed: int = 7
-) -> PersonalDataModel:
-    """Fit the trees on ``documents`` documents or so of ``docs`` (doc_id, text), drawn by the hash of their id.
+def _scored(block: pd.DataFrame, trees: dict[int, BoostedTrees]) -> Iterator[tuple[int, int, int, int]]:
+    rows = np.array(block["features"].tolist(), float)
+    for kind, forest in trees.items():
+        places = np.floor(forest.probabilities(rows) * STEPS).astype(int)
+        yield from zip([kind] * len(rows), places.tolist(), (block["truth"] == kind).tolist(), block["n"].tolist(), strict=True)
+
 
-    The driver gets no more than ``examples`` rows of numbers. A third of them is
-    kept from the trees and sets each kind's threshold: above it, at most
-    ``false_share`` of the strings are none of that kind. A kind with fewer than
-    20 examples is left to the fixed patterns.
+def train_personal_data_model(docs: DataFrame, false_share: float = 0.005) -> PersonalDataModel:
+    """Fit the trees on every document of ``docs`` (doc_id, text).
+
+    A third of the examples is kept from the trees and sets each kind's threshold:
+    above it, at most ``false_share`` of the strings are none of that kind. What is
+    made of one string is on one side. A kind with fewer than 10 examples on either side
+    is left to the fixed patterns.
     """
-    usable = docs.where("text is not null")
-    share = documents / max(1, usable.count())
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / (1 << 30) < share
-    sample = usable.where(drawn).select("text").mapInPandas(_examples, "truth int, features array<double>").limit(examples).toPandas()
+    found = docs.where("text is not null").select("text").mapInPandas(_counted_examples, "held boolean, truth int, features array<int>, n long")
+    examples = found.groupBy("held", "truth", "features").agg(F.sum("n").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = {(row["held"], row["truth"]): row["n"] for row in examples.groupBy("held", "truth").agg(F.sum("n").alias("n")).collect()}
+        learned = sum(n for (held, _), n in sizes.items() if not held)
+        shares = {k: sizes[False, k] / learned for k in range(len(KINDS)) if min(sizes.get((side, k), 0) for side in (False, True)) >= 10}
+        if not shares:
+            return PersonalDataModel({}, {})
+        trees = fit_trees(examples.where("not held"), shares)
+        score = lambda batches: (pd.DataFrame(_scored(batch, trees), columns=["kind", "place", "right", "n"]) for batch in batches)
+        scores = examples.where("held").select("truth", "features", "n").mapInPandas(score, "kind int, place int, right boolean, n long")
+        wrong = F.sum(F.when(F.col("right"), 0).otherwise(F.col("n"))).alias("wrong")
+        counts = scores.groupBy("kind", "place").agg(F.sum("n").alias("n"), wrong).toPandas().sort_values("place", ascending=False)
+    finally:
+        examples.unpersist()
     model = PersonalDataModel({}, {})
-    if sample.empty:
-        return model
-    # Sorted, so that the order in which tasks end changes nothing.
-    rows = np.stack(sample["features"].tolist())
-    truth = sample["truth"].to_numpy()
-    order = np.random.default_rng(seed).permutation(len(rows))
-    order = np.lexsort((*rows.T, truth))[order]
-    rows, truth = rows[order], truth[order]
-    held = len(rows) // 3
-    for kind in range(len(KINDS)):
-        right = truth == kind
-        if min(right[:held].sum(), right[held:].sum()) < 10:
-            continue
-        trees = fit_trees(rows[held:], right[held:].astype(float))
-        scores = trees.probabilities(rows[:held])
-        best = np.argsort(-scores, kind="stable")
-        wrong = np.cumsum(~right[:held][best]) / np.arange(1, held + 1)
-        good = np.flatnonzero(wrong <= false_share)
+    for kind, steps in counts.groupby("kind"):
+        good = steps[steps["wrong"].cumsum() <= false_share * steps["n"].cumsum()]
         if len(good):
-            model.trees[kind] = trees
-            model.thresholds[kind] = max(0.5, float(scores[best[good[-1]]]))
+            model.trees[kind] = trees[kind]
+            model.thresholds[kind] = max(0.5, good["place"].iloc[-1] / STEPS)
     return model
 
 

@@ -92,3 +92,16 @@ def test_without_examples_the_fixed_patterns_remain(spark):
     assert model.trees == {} and P.find_personal_data(none, model).count() == 0
     one = spark.createDataFrame([(None, "a@b.c")], "doc_id long, text string")
     assert P.find_personal_data(one, model).first()["usual"][0].asDict() == {"kind": "email", "start": 0, "end": 5}
+
+
+def test_every_document_is_learned_from(spark, texts):
+    docs = spark.createDataFrame([(i, f"pay {person(random.Random(i))['card']} now") for i in range(12_000)], "doc_id long, text string").repartition(8)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    P.train_personal_data_model(docs.mapInPandas(counted, docs.schema))
+    assert read.value == 12_000
