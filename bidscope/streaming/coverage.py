@@ -17,11 +17,29 @@ from pyspark.sql import functions as F
 
 from bidscope import schemas as S
 from bidscope.functions import wire
+from bidscope.operators.coverage import EMPTY, SERVING
 from bidscope.streaming.common import batch_done, file_stream, mark_batch, run
 
 CHANGELOG = "relay_coverage_log"
 
 
+def relays_by_slot(responses: DataFrame) -> DataFrame:
+    """Per slot, the relays serving, answering empty and asked at all.
+
+    Each answer is reduced to its state before the grouping: past a few slots a
+    task the sets are built by sorting, which would otherwise hold whole answers.
+    """
+    return (
+        responses.select("slot", "url", wire.response_state().alias("state"))
+        .groupBy("slot")
+        .agg(
+            F.collect_set(F.when(F.col("state") == SERVING, F.col("url"))).alias("serving"),
+            F.collect_set(F.when(F.col("state") == EMPTY, F.col("url"))).alias("empty"),
+            F.collect_set("url").alias("asked"),
+        )
+    )
+
+
 def stream_relay_coverage(
     spark: SparkSession,
     source: str,
@@ -34,15 +52,7 @@ def stream_relay_coverage(
     from bidscope.sources import sinks
 
     responses = file_stream(spark, source, S.RESPONSES_SCHEMA, max_files_per_trigger)
-    state = wire.response_state()
-    counts = (
-        responses.groupBy("slot")
-        .agg(
-            F.collect_set(F.when(state == 2, F.col("url"))).alias("serving"),
-            F.collect_set(F.when(state == 1, F.col("url"))).alias("empty"),
-            F.collect_set("url").alias("asked"),
-        )
-    )
+    counts = relays_by_slot(responses)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, checkpoint, batch_id):

@@ -183,3 +183,10 @@ def test_unseen_rows_treats_nulls_as_equal(spark):
     made = lambda *slots: spark.createDataFrame([(s, *[None] * 12) for s in slots], S.BIDS_SCHEMA)
     got = SD.unseen_rows(made(None, None, 1, 2, 2, 3), made(None, 1, 4))
     assert sorted(row["slot"] for row in got.collect()) == [2, 3]
+
+
+def test_coverage_groups_states_and_not_whole_answers(spark, data_dir):
+    responses = read_table(spark, root01(data_dir), S.RELAY_RESPONSES)
+    grouped = SC.relays_by_slot(responses)._jdf.queryExecution().optimizedPlan().children().head()
+    columns = grouped.output().mkString(",")
+    assert "state" in columns and "body" not in columns
