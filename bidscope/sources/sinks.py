append_bids: gather bids by the hour when they are written

Symptom: Writing builder_bids spills to disk, since one task sorts a large share of a day's bids at once.
Evidence: Over 15.3 million stored bids and 1.6 GB of compressed tables, with Spark's default partition sizes and 6 cores in a 5 GB heap, the sort before the write spilled 901 MB to disk. Rows were dealt out by day, and adaptive execution cannot split what one task has read of a day.
Fix: Added bids are dealt out by hours of slots, so a large day is cut before it is sorted. Rewrites of whole days, as in compaction, still gather each day in few files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 706 -> 709 s, shuffle 3.14 -> 3.15 GB, spill 1.44 -> 0.00 GB, read 4.74 -> 4.75 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 906 -> 671 MB; at 6 GB of input CPU 2911 -> 3002 s, shuffle 18.85 -> 18.92 GB, spill 8.99 -> 2.65 GB, read 28.92 -> 28.86 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 655 -> 726 s, shuffle 3.17 -> 3.33 GB, spill 1.56 -> 0.00 GB, read 4.87 -> 4.87 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 906 -> 570 MB.

@@ -25,6 +25,10 @@ from bidscope.sources.tables import BUCKET, SLOTS_PER_BUCKET, bucket_of, conform
 # Tables partitioned by slot bucket when written by this package.
 BUCKETED = {S.BUILDER_BIDS, S.BEST_BIDS, S.UNIQUE_BIDS, S.PENDING_BEST}
 
+# Gathered by the hour when rows are added: a day of these is more than one task can sort in memory.
+HOURLY = {S.BUILDER_BIDS}
+SLOTS_PER_HOUR = 300
+
 # Rewritten as a whole by an aggregation that has just dealt out the rows. Gathering them by
 # bucket would move them all once more; sorted files let slot-range reads skip pages as well.
 SORTED = {S.DISTINCT_BIDS}
@@ -40,7 +44,7 @@ LARGE_ROW_OPTIONS = {
 }
 
 
-def _prepared(df: DataFrame, name: str, gathered: bool = False) -> DataFrame:
+def _prepared(df: DataFrame, name: str, gathered: bool = False, whole_days: bool = False) -> DataFrame:
     out = conform(df, name)
     if name in SORTED:
         out = out.sortWithinPartitions("slot")
@@ -48,10 +52,16 @@ def _prepared(df: DataFrame, name: str, gathered: bool = False) -> DataFrame:
         out = out.withColumn(BUCKET, bucket_of("slot"))
         if gathered:
             return out.sortWithinPartitions(BUCKET, "slot")
-        # Gathered by bucket, the number of files follows the data and not tasks
-        # times buckets; adaptive execution splits large buckets over several tasks.
+        # Gathered by bucket or hour, the number of files follows the data and not tasks
+        # times buckets. Adaptive execution splits large ones over several tasks, but
+        # keeps together what one task has read of each.
+        if name in HOURLY and not whole_days:
+            hour = F.floor(F.col("slot") / SLOTS_PER_HOUR)
+            out = out.withColumn("hour", hour).hint("rebalance", "hour").drop("hour")
+        else:
+            out = out.hint("rebalance", BUCKET)
         # Slot-ordered row groups let the Parquet reader skip inside a bucket.
-        out = out.hint("rebalance", F.col(BUCKET)).sortWithinPartitions(BUCKET, "slot")
+        out = out.sortWithinPartitions(BUCKET, "slot")
     return out
 
 
@@ -103,9 +113,9 @@ def staged_replace_buckets(
 
     ``df`` must hold the complete new contents of every bucket it touches, and
     may read them: Spark stages the new files and takes the old ones away only
-    when all are complete.
+    when all are complete. Whole days are gathered, so that each lies in few files.
     """
-    writer = _writer(_prepared(df, name), name, "overwrite")
+    writer = _writer(_prepared(df, name, whole_days=True), name, "overwrite")
     writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(root, name))
 
 

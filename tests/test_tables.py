@@ -56,6 +56,19 @@ def test_written_files_are_sorted_by_slot(spark):
         assert slots == sorted(slots)
 
 
+def test_no_task_sorts_a_whole_day_of_bids(spark, workdir):
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in S.BIDS_SCHEMA if f.name != "slot"]
+    day = spark.range(0, 7200, 1, 1).select(F.col("id").alias("slot"), *columns)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        sinks.append(day, workdir, S.BUILDER_BIDS)
+    finally:
+        spark.conf.unset(key)
+    rows = [spark.read.parquet(path).count() for path in Tables(spark, workdir).files(S.BUILDER_BIDS)]
+    assert sum(rows) == 7200 and max(rows) <= 3600
+
+
 def test_append_once_publishes_a_stage_once(spark):
     import tempfile
 
