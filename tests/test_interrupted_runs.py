@@ -111,3 +111,16 @@ def test_files_follow_the_data_and_not_tasks_times_days(spark, workdir):
     many = spark.range(0, 10 * 7200, numPartitions=16).select(F.col("id").alias("slot"), *columns)
     sinks.append(many, workdir, S.BUILDER_BIDS)
     assert len(jobs._tables(spark, workdir).files(S.BUILDER_BIDS)) < 40
+
+
+def test_a_scheduled_run_never_sorts_a_whole_day_of_bids_at_once(spark, workdir):
+    day = range(0, 7200, 150)
+    arrive(spark, workdir, *((slot, [bid(slot) | {"builder_pubkey": "0xa"}]) for slot in day))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        jobs.ingest_and_process(spark, workdir)
+    finally:
+        spark.conf.unset(key)
+    rows = [spark.read.parquet(path).count() for path in jobs._tables(spark, workdir).files(S.BUILDER_BIDS)]
+    assert sum(rows) == len(day) and max(rows) <= len(day) // 2
