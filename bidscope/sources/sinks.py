stream_dedupe_bids: read each micro-batch twice instead of up to five times

Symptom: The stream reads its arriving bids, and the stored bids of their slots, several times for one result.
Evidence: Each use of a micro-batch reads its files anew with all columns. It was read for its days, for its slots, once or twice for the sample that ranges of slots need, and for the result; the stored bids were read for the sample, too.
Fix: The slots of a batch are found once and kept while it is written, and the days follow from them. Rows are dealt out by slot and a part of its blocks, which needs no sample and spreads a busy slot over several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 911 -> 890 s, shuffle 3.09 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 9.42 -> 5.10 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 822 -> 747 MB; at 6 GB of input CPU 4059 -> 3509 s, shuffle 22.52 -> 23.29 GB, spill 0.00 -> 0.00 GB, read 55.70 -> 33.18 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 921 -> 898 s, shuffle 4.17 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 5.42 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 822 -> 789 MB.

@@ -77,7 +77,7 @@ def _writer(df: DataFrame, name: str, mode: str):
 def append(df: DataFrame, root: str, name: str, gathered: bool = False) -> None:
     """Append ``df`` to table ``name`` under ``root``, creating it if absent.
 
-    ``gathered`` says that each partition of ``df`` already holds a range of slots.
+    ``gathered`` says that the rows of ``df`` have just been dealt out; they are written where they lie.
     """
     _writer(_prepared(df, name, gathered), name, "append").parquet(table_path(root, name))
 

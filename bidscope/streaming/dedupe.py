@@ -2,9 +2,10 @@
 
 The output table is the dedupe state. Each micro-batch is put together with the
 stored rows of its slots, and one aggregation over all 13 columns keeps each row
-that is not stored yet, once. Rows are dealt out by ranges of slots, so they move
-once and already lie as the table stores them. Re-running a batch after a
-restart finds its rows there and appends nothing.
+that is not stored yet, once. Rows move once, dealt out by slot, and are written
+where they lie. Ranges of slots would need a sample first, for which Spark reads
+the batch and the stored rows once more. Re-running a batch after a restart finds
+its rows there and appends nothing.
 """
 
 from __future__ import annotations
@@ -19,30 +20,40 @@ from bidscope.streaming.common import file_stream, run
 
 OUTPUT = S.UNIQUE_BIDS
 
+# A slot's bids compress well together, but a busy slot is too much for one task.
+PARTS_OF_A_SLOT = 16
+
 
 def unseen_rows(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The distinct rows of ``batch`` that ``stored`` lacks; nulls equal nulls."""
     rows = batch.select(*S.BID_COLUMNS, F.lit(False).alias("known"))
     if stored is not None:
-        # Equal rows have equal slots, so most of what is stored stays where it is.
-        slots = batch.select(F.col("slot").alias("touched")).distinct()
-        near = stored.join(F.broadcast(slots), F.col("slot").eqNullSafe(F.col("touched")), "left_semi")
-        rows = rows.unionByName(near.select(*S.BID_COLUMNS, F.lit(True).alias("known")))
-    dealt = rows.repartitionByRange("slot", "block_hash")
-    return dealt.groupBy(*S.BID_COLUMNS).agg(F.bool_or("known").alias("known")).where("not known").drop("known")
+        rows = rows.unionByName(stored.select(*S.BID_COLUMNS, F.lit(True).alias("known")))
+    part = F.pmod(F.hash("block_hash"), F.lit(PARTS_OF_A_SLOT))
+    dealt = rows.withColumn("part", part).repartition("slot", "part")
+    found = dealt.groupBy("part", *S.BID_COLUMNS).agg(F.bool_or("known").alias("known"))
+    return found.where("not known").drop("part", "known")
 
 
 def append_unseen_rows(spark: SparkSession, batch: DataFrame, warehouse: str, name: str) -> None:
     t = Tables(spark, warehouse)
-    stored = None
-    if t.exists(name):
+    if not t.exists(name):
+        sinks.append(unseen_rows(batch), warehouse, name, gathered=True)
+        return
+    # A micro-batch is read anew, with all its columns, each time it is used; its few slots are kept.
+    slots = batch.select(F.col("slot").alias("touched")).distinct().persist()
+    try:
         # Only the days that the batch touches are read; an old row does not bring in all days since.
-        touched = [r[0] for r in batch.select(sinks.bucket_of("slot")).distinct().collect()]
+        touched = [r[0] for r in slots.select(sinks.bucket_of("touched")).distinct().collect()]
         bucket = F.col("slot_bucket")
         stored = spark.read.parquet(t.path(name)).where(
             bucket.isin([b for b in touched if b is not None]) | bucket.isNull()
         )
-    sinks.append(unseen_rows(batch, stored), warehouse, name, gathered=True)
+        # Equal rows have equal slots, so most of what is stored stays where it is.
+        near = stored.join(F.broadcast(slots), F.col("slot").eqNullSafe(F.col("touched")), "left_semi")
+        sinks.append(unseen_rows(batch, near), warehouse, name, gathered=True)
+    finally:
+        slots.unpersist()
 
 
 def stream_dedupe_bids(

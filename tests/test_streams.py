@@ -179,6 +179,24 @@ def test_arriving_bids_move_once_to_be_deduplicated(spark, data_dir):
     assert exchanges(sinks._prepared(SD.unseen_rows(bids), S.UNIQUE_BIDS, gathered=True)) == 1
 
 
+def test_arriving_bids_are_read_once_for_their_slots_and_once_for_their_rows(spark, workdir):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    def arriving(*slots):
+        return spark.createDataFrame(spark.sparkContext.parallelize([(s, *[None] * 12) for s in slots], 2).map(count), S.BIDS_SCHEMA)
+
+    SD.append_unseen_rows(spark, arriving(1, 1, 2, None), workdir, S.UNIQUE_BIDS)
+    assert read.value == 4
+    SD.append_unseen_rows(spark, arriving(2, 7300, None, None, 7300, 3), workdir, S.UNIQUE_BIDS)
+    assert read.value == 4 + 2 * 6
+    kept = [row["slot"] for row in Tables(spark, workdir).read(S.UNIQUE_BIDS).collect()]
+    assert sorted(kept, key=str) == [1, 2, 3, 7300, None]
+
+
 def test_unseen_rows_treats_nulls_as_equal(spark):
     made = lambda *slots: spark.createDataFrame([(s, *[None] * 12) for s in slots], S.BIDS_SCHEMA)
     got = SD.unseen_rows(made(None, None, 1, 2, 2, 3), made(None, 1, 4))
